@@ -261,15 +261,15 @@ _DEDUPED_SQL = """
 
 RESAMPLE_SQL = f"""
 SELECT ticker, to_timestamp(floor(epoch(ts) / 300) * 300) AS bar_start,
-       arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
-       arg_max(close, ts) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+       arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, ts) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
 FROM {_DEDUPED_SQL} GROUP BY ALL
 """
 
 DAILY_BARS_SQL = f"""
 SELECT d.ticker, CAST(timezone(l.tz, d.ts) AS DATE) AS session_date,
-       arg_min(d.open, d.ts) AS open, max(d.high) AS high, min(d.low) AS low,
-       arg_max(d.close, d.ts) AS close, CAST(sum(d.volume) AS BIGINT) AS volume,
+       arg_min_null(d.open, d.ts) AS open, max(d.high) AS high, min(d.low) AS low,
+       arg_max_null(d.close, d.ts) AS close, CAST(sum(d.volume) AS BIGINT) AS volume,
        count(*) AS bars
 FROM {_DEDUPED_SQL} d JOIN listings l USING (ticker) GROUP BY ALL
 """
