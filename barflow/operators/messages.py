@@ -118,3 +118,9 @@ def describe_encoded(messages: DataFrame) -> DataFrame:
         M.volume_value(f["volume"]).alias("volume"),
         F.size(F.json_object_keys(F.col("value").cast("string"))).alias("fields"),
     )
+
+
+def decode_keyed(messages: DataFrame) -> DataFrame:
+    """Messages without positions decoded to their key text and bar fields."""
+    df = _with_fields(messages)
+    return df.select(F.col("key").cast("string").alias("key"), *_bar_columns(_fields(df)))
