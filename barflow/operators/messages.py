@@ -124,3 +124,9 @@ def decode_keyed(messages: DataFrame) -> DataFrame:
     """Messages without positions decoded to their key text and bar fields."""
     df = _with_fields(messages)
     return df.select(F.col("key").cast("string").alias("key"), *_bar_columns(_fields(df)))
+
+
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Every message column plus ``reason`` (NULL when accepted)."""
+    df = _with_fields(messages)
+    return df.select(*messages.columns, M.reject_reason(F.col("value"), F.col("_v"), _fields(df)).alias("reason"))

@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from barflow import schemas
 from barflow.functions.numeric import nan_to_null
@@ -78,7 +79,7 @@ def compact_raw(raw: DataFrame, out_root: str) -> str:
 
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
-    schema = schemas.LANDED_BARS.add("bar_date", "date")
+    schema = schemas.extended(schemas.LANDED_BARS, ("bar_date", DateType()))
     return spark.read.schema(schema).option("basePath", root).parquet(root)
 
 

@@ -141,3 +141,20 @@ SUMMARY = _struct(
     ("total_volume", LongType()),
 )
 SUMMARY_COLUMNS = [f.name for f in SUMMARY.fields]
+
+
+def extended(schema: StructType, *fields) -> StructType:
+    """A copy of ``schema`` with nullable ``(name, type)`` columns appended."""
+    return StructType(list(schema.fields) + list(_struct(*fields).fields))
+
+
+TICK_BARS = _struct(
+    ("ticker", StringType()),
+    ("minute", TimestampType()),
+    ("open", DoubleType()),
+    ("high", DoubleType()),
+    ("low", DoubleType()),
+    ("close", DoubleType()),
+    ("volume", LongType()),
+    ("trades", LongType()),
+)
