@@ -190,3 +190,37 @@ def watchlist_unknown(watchlists: DataFrame, listings: DataFrame) -> DataFrame:
             .alias("problem"),
         )
     )
+
+
+def merge_landed(store: DataFrame, landed_bars: DataFrame) -> DataFrame:
+    """The bar store with landed bars merged in: one row per (ticker, ts).
+
+    ``landed_bars`` holds typed bars (``ticker, ts``, prices, volume). For a
+    key with landed rows, the landed version with the greatest volume (NULL
+    lowest), then close, wins; other keys keep the store's latest load.
+    Both sides go through one aggregate keyed by (ticker, ts): a landed row
+    always outranks a stored one, so no join is needed.
+    """
+    values = ["open", "high", "low", "close", "volume"]
+    landed_side = landed_bars.select(
+        "ticker", "ts",
+        F.lit(1).alias("_rank"),
+        F.col("volume").alias("_v"),
+        F.col("close").alias("_c"),
+        F.lit(None).cast("timestamp").alias("_l"),
+        *values,
+        F.lit("landed").alias("origin"),
+    )
+    store_side = store.select(
+        "ticker", "ts",
+        F.lit(0).alias("_rank"),
+        F.lit(None).cast("bigint").alias("_v"),
+        F.lit(None).cast("double").alias("_c"),
+        F.col("loaded_at").alias("_l"),
+        *values,
+        F.lit("store").alias("origin"),
+    )
+    merged = keep_latest(
+        landed_side.unionByName(store_side), ["ticker", "ts"], ["_rank", "_v", "_c", "_l"]
+    )
+    return merged.select("ticker", "ts", *values, "origin")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators import bars as B
@@ -10,7 +10,10 @@ from barflow.operators import changes as C
 from barflow.operators.quality import exchange_daily_volume as _exchange_daily_volume
 from barflow.operators.quality import load_audit as _load_audit
 from barflow.operators.summary import summarize
-from barflow.sources.tables import listings_dim, read_table
+from barflow.functions.numeric import nan_to_null
+from barflow.session import new_run_dir
+from barflow.sources.lake import read_raw
+from barflow.sources.tables import listings_dim, read_table, table_path
 
 UTC = dt.timezone.utc
 
@@ -123,8 +126,6 @@ def store_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_top_movers(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """On each exchange's latest trading date, the ``k`` largest percent rises."""
-    from pyspark.sql import Window
-
     listings = listings_dim(spark, tables_dir, "ticker", "exchange")
     daily = store_daily_changes(spark, tables_dir).join(listings, "ticker")
     latest = daily.groupBy("exchange").agg(F.max("session_date").alias("_last"))
@@ -342,3 +343,47 @@ SELECT list_name, ticker,
 FROM (SELECT DISTINCT list_name, ticker FROM watchlists)
 WHERE ticker IS NULL OR ticker NOT IN (SELECT ticker FROM listings)
 """
+
+
+def bar_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed raw bars into the bar store, write it, and read it back.
+
+    The merged store goes to a new folder, so a rerun over the same input
+    writes the same rows and changes nothing else.
+    """
+    raw = read_raw(spark, table_path(tables_dir, "landed_bars"))
+    landed_bars = raw.where(F.col("timestamp").isNotNull()).select(
+        "ticker",
+        F.col("timestamp").alias("ts"),
+        *[nan_to_null(p).alias(p) for p in ("open", "high", "low", "close")],
+        "volume",
+    )
+    out = new_run_dir(spark, "merged-store")
+    B.merge_landed(_store(spark, tables_dir), landed_bars).write.mode("overwrite").parquet(out)
+    return spark.read.schema(MERGED_STORE_SCHEMA).parquet(out)
+
+
+MERGED_STORE_SCHEMA = (
+    "ticker string, ts timestamp, open double, high double, low double, close double, "
+    "volume bigint, origin string"
+)
+
+BAR_STORE_MERGE_SQL = """
+WITH landed AS (
+  SELECT ticker, try_strptime(timestamp, '%Y-%m-%d %H:%M:%S%z') AS ts,
+         CASE WHEN CAST(open AS VARCHAR) <> 'nan' THEN open END AS open,
+         CASE WHEN CAST(high AS VARCHAR) <> 'nan' THEN high END AS high,
+         CASE WHEN CAST(low AS VARCHAR) <> 'nan' THEN low END AS low,
+         CASE WHEN CAST(close AS VARCHAR) <> 'nan' THEN close END AS close, volume
+  FROM landed_bars),
+best AS (
+  SELECT ticker, ts, open, high, low, close, volume, 'landed' AS origin FROM landed
+  WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, ts
+                             ORDER BY volume DESC NULLS LAST, close DESC NULLS LAST) = 1)
+SELECT * FROM best
+UNION ALL
+SELECT ticker, ts, open, high, low, close, volume, 'store' AS origin FROM bar_store s
+WHERE NOT EXISTS (SELECT 1 FROM best b WHERE b.ticker = s.ticker AND b.ts = s.ts)
+QUALIFY row_number() OVER (PARTITION BY ticker, ts ORDER BY loaded_at DESC, run_date DESC) = 1
+"""
