@@ -380,7 +380,8 @@ best AS (
   SELECT ticker, ts, open, high, low, close, volume, 'landed' AS origin FROM landed
   WHERE ts IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY ticker, ts
-                             ORDER BY volume DESC NULLS LAST, close DESC NULLS LAST) = 1)
+                             ORDER BY volume DESC NULLS LAST, close DESC NULLS LAST, open DESC NULLS LAST,
+                                      high DESC NULLS LAST, low DESC NULLS LAST) = 1)
 SELECT * FROM best
 UNION ALL
 SELECT ticker, ts, open, high, low, close, volume, 'store' AS origin FROM bar_store s
