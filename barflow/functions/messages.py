@@ -28,8 +28,11 @@ REJECT_REASONS = (
 )
 
 # Producers write a float NaN as a bare token, which strict JSON rejects. It
-# is rewritten to a marker string before parsing and read back as NaN.
+# is rewritten to a marker string before parsing and read back as NaN. The
+# marker starts with U+0000, which JSON text can only hold escaped, so no
+# real string value can equal it.
 _NAN_MARK = "\u0000NaN"
+_NAN_MARK_JSON = '"\\\\u0000NaN"'  # the regex replacement text for "\u0000NaN"
 _BARE_NAN = r"(?<=[:\[,])(\s*)-?NaN(?=\s*[,}\]])"
 
 
@@ -40,7 +43,7 @@ def _col(c) -> Column:
 def parsed_value(value) -> Column:
     """The message value as a VARIANT; NULL unless it is well-formed JSON."""
     text = _col(value).cast("string")
-    guarded = F.regexp_replace(text, _BARE_NAN, F.lit('$1"' + _NAN_MARK + '"'))
+    guarded = F.regexp_replace(text, _BARE_NAN, F.lit("$1" + _NAN_MARK_JSON))
     return F.try_parse_json(guarded)
 
 
