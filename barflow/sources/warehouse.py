@@ -97,12 +97,15 @@ class Warehouse:
     def replace_runs(self, bars: DataFrame) -> None:
         """Load bars tagged with ``run_date``, replacing those run dates' rows only."""
         columns = [*schemas.BAR_COLUMNS, "run_date"]
-        (
-            bars.select(*columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.table("stock_data_runs"))
-        )
+        # Inserts into catalog tables take the overwrite mode from the session,
+        # not from writer options; it is set for this insert only.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            bars.select(*columns).write.mode("overwrite").insertInto(self.table("stock_data_runs"))
+        finally:
+            self.spark.conf.set(key, before)
 
 
 def load_report(table_name: str, loaded: DataFrame) -> DataFrame:
