@@ -54,9 +54,23 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
+def _counted(classified: DataFrame, name: str) -> DataFrame:
+    """Observe accepted and rejected counts as metric ``name`` before filtering.
+
+    The observation also keeps the filter on ``reason`` above the projection
+    that computes it. Pushed below, the filter would inline the parsed value
+    once per field it touches and parse every message many times over.
+    """
+    return classified.observe(
+        name,
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+
+
 def accepted_bars(messages: DataFrame, keep: tuple = ()) -> DataFrame:
     """Bars of the accepted messages, plus any ``keep`` message columns."""
-    return classify(messages).where(F.col("reason").isNull()).select(
+    return _counted(classify(messages), "accepted_messages").where(F.col("reason").isNull()).select(
         "ticker", "timestamp", "open", "high", "low", "close", "volume", *keep
     )
 
@@ -64,7 +78,7 @@ def accepted_bars(messages: DataFrame, keep: tuple = ()) -> DataFrame:
 def rejects(messages: DataFrame) -> DataFrame:
     """Rejected messages with the first reason that applies."""
     return (
-        classify(messages)
+        _counted(classify(messages), "rejected_messages")
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "reason")
     )
