@@ -112,3 +112,84 @@ SELECT ticker AS key, ticker, ts AS timestamp, {_clean('open')} AS open, {_clean
        {_clean('low')} AS low, {_clean('close')} AS close, volume
 FROM bar_store
 """
+
+
+# Message acceptance in SQL. A bare NaN token is first rewritten to the string
+# "<NaN>" (strict JSON has no NaN); fields are then tested by JSON type.
+_NUMBER_TYPES = "('DOUBLE', 'UBIGINT', 'BIGINT')"
+
+CLASSIFIED_MESSAGES_SQL = f"""
+WITH g AS (
+  SELECT topic, partition, "offset", msg_ts, value,
+         regexp_replace(decode(value), '([:\\[,]\\s*)-?NaN(\\s*[,}}\\]])', '\\1"<NaN>"\\2', 'g') AS j
+  FROM bar_messages),
+p AS (
+  SELECT *, coalesce(try(json_valid(j) AND json_type(j) = 'OBJECT'), false) AS parsed FROM g),
+f AS (
+  SELECT *,
+         CASE WHEN parsed THEN json_type(j, '$.ticker') END AS kt,
+         CASE WHEN parsed THEN json_type(j, '$.timestamp') END AS kts,
+         CASE WHEN parsed THEN json_type(j, '$.open') END AS ko,
+         CASE WHEN parsed THEN json_type(j, '$.high') END AS kh,
+         CASE WHEN parsed THEN json_type(j, '$.low') END AS kl,
+         CASE WHEN parsed THEN json_type(j, '$.close') END AS kc,
+         CASE WHEN parsed THEN json_type(j, '$.volume') END AS kv
+  FROM p),
+v AS (
+  SELECT *,
+         CASE WHEN kt = 'VARCHAR' THEN json_extract_string(j, '$.ticker') END AS ticker,
+         CASE WHEN kts = 'VARCHAR' THEN {_INSTANT.format(x="json_extract_string(j, '$.timestamp')")} END AS ts,
+         CASE WHEN ko IN {_NUMBER_TYPES} THEN CAST(json_extract(j, '$.open') AS DOUBLE) END AS open,
+         CASE WHEN kh IN {_NUMBER_TYPES} THEN CAST(json_extract(j, '$.high') AS DOUBLE) END AS high,
+         CASE WHEN kl IN {_NUMBER_TYPES} THEN CAST(json_extract(j, '$.low') AS DOUBLE) END AS low,
+         CASE WHEN kc IN {_NUMBER_TYPES} THEN CAST(json_extract(j, '$.close') AS DOUBLE) END AS close,
+         CASE WHEN kv IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(j, '$.volume') AS BIGINT)
+              WHEN kv = 'DOUBLE' AND CAST(json_extract(j, '$.volume') AS DOUBLE)
+                                     = floor(CAST(json_extract(j, '$.volume') AS DOUBLE))
+              THEN CAST(CAST(json_extract(j, '$.volume') AS DOUBLE) AS BIGINT) END AS volume
+  FROM f)
+SELECT topic, partition, "offset", msg_ts, parsed, ticker, ts AS timestamp, open, high, low, close, volume,
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN octet_length(value) = 0 THEN 'empty_value'
+            WHEN NOT parsed THEN 'bad_json'
+            WHEN kt IS NULL THEN 'no_ticker'
+            WHEN ticker IS NULL THEN 'null_ticker'
+            WHEN kc IS NULL THEN 'no_close'
+            WHEN ts IS NULL THEN 'bad_timestamp'
+            WHEN (ko IS NOT NULL AND ko NOT IN {_NUMBER_TYPES} AND ko <> 'NULL'
+                  AND NOT (ko = 'VARCHAR' AND json_extract_string(j, '$.open') = '<NaN>'))
+              OR (kh IS NOT NULL AND kh NOT IN {_NUMBER_TYPES} AND kh <> 'NULL'
+                  AND NOT (kh = 'VARCHAR' AND json_extract_string(j, '$.high') = '<NaN>'))
+              OR (kl IS NOT NULL AND kl NOT IN {_NUMBER_TYPES} AND kl <> 'NULL'
+                  AND NOT (kl = 'VARCHAR' AND json_extract_string(j, '$.low') = '<NaN>'))
+              OR (kc NOT IN {_NUMBER_TYPES} AND kc <> 'NULL'
+                  AND NOT (kc = 'VARCHAR' AND json_extract_string(j, '$.close') = '<NaN>'))
+              THEN 'bad_price'
+            WHEN kv IS NOT NULL AND kv <> 'NULL' AND volume IS NULL THEN 'bad_volume'
+       END AS reason
+FROM v
+"""
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", ticker, timestamp,
+       CASE WHEN CAST(open AS VARCHAR) <> 'nan' THEN open END AS open,
+       CASE WHEN CAST(high AS VARCHAR) <> 'nan' THEN high END AS high,
+       CASE WHEN CAST(low AS VARCHAR) <> 'nan' THEN low END AS low,
+       CASE WHEN CAST(close AS VARCHAR) <> 'nan' THEN close END AS close, volume, parsed
+FROM ({CLASSIFIED_MESSAGES_SQL})
+"""
+
+REJECT_MALFORMED_SQL = f"""
+SELECT topic, partition, "offset", reason FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT topic, coalesce(reason, 'accepted') AS outcome, count(*) AS messages
+FROM ({CLASSIFIED_MESSAGES_SQL}) GROUP BY ALL
+"""
+
+# Accepted messages as bars, with their position and publish time.
+ACCEPTED_BARS_SQL = f"""
+SELECT ticker, timestamp, open, high, low, close, volume, topic, partition, "offset", msg_ts
+FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NULL
+"""

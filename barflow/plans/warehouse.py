@@ -14,6 +14,7 @@ from barflow import schemas
 from barflow.operators.checks import check_output, require_passed
 from barflow.plans import landed
 from barflow.plans import store as store_sql
+from barflow.plans import streams as streams_sql
 from barflow.plans.streams import read_landed
 from barflow.session import new_run_dir
 from barflow.sources import lake
@@ -131,3 +132,5 @@ WAREHOUSE_LOAD_DETAILED_SQL = f"SELECT *, true AS has_loaded_at FROM ({landed.DE
 WAREHOUSE_LOAD_SUMMARY_SQL = f"""
 SELECT *, true AS has_loaded_at FROM ({store_sql.TICKER_SUMMARY_SQL})
 """
+
+END_TO_END_SQL = f"SELECT *, true AS has_loaded_at FROM ({streams_sql.STREAM_TICKER_SUMMARY_SQL})"
