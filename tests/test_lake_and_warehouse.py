@@ -96,3 +96,18 @@ def test_replacing_a_run_never_doubles_or_touches_others(spark):
     wh.replace_runs(bars.where(F.col("run_date") == D1))
     got = sorted((r.run_date, r.ticker) for r in wh.read("stock_data_runs").collect())
     assert got == [(D1, "A"), (D2, "B")]
+
+
+def test_tables_are_created_once_with_typed_columns(spark):
+    wh = new_warehouse(spark)
+    wh.ensure_tables()
+    wh.ensure_tables()
+    cols = {
+        r.col_name: r.data_type
+        for r in spark.sql(f"DESCRIBE TABLE {wh.table('stock_data')}").collect()
+        if r.col_name and not r.col_name.startswith("#")
+    }
+    assert cols["ticker"] == "varchar(10)"
+    assert cols["timestamp"] == "timestamp" and cols["volume"] == "bigint" and cols["loaded_at"] == "timestamp"
+    summary_cols = [f.name for f in wh.read("stock_summary").schema.fields]
+    assert summary_cols == [*schemas.SUMMARY_COLUMNS, "loaded_at"]
