@@ -8,11 +8,14 @@ from barflow.operators.bars import with_session_date
 
 
 def unique_trades(ticks: DataFrame) -> DataFrame:
-    """One row per trade_id (rows sharing it are exact copies).
+    """One row per trade: rows sharing a trade_id are exact copies of each other.
 
-    Shuffles on trade_id, which spreads evenly even when one ticker is hot.
+    Because copies agree in every column, ``distinct`` gives one row per
+    trade_id, and it plans as a hash aggregate (``dropDuplicates`` on a key
+    would keep the other columns with a sort-based ``first``). The shuffle
+    hashes whole rows, so it spreads evenly even when one ticker is hot.
     """
-    return ticks.dropDuplicates(["trade_id"])
+    return ticks.distinct()
 
 
 def _trade_bar():

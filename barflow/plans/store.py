@@ -13,7 +13,7 @@ from barflow.operators.summary import summarize
 from barflow.functions.numeric import nan_to_null
 from barflow.session import new_run_dir
 from barflow.sources.lake import read_raw
-from barflow.sources.tables import listings_dim, read_table, table_path
+from barflow.sources.tables import fits_broadcast, listings_dim, read_table, table_path
 
 UTC = dt.timezone.utc
 
@@ -154,8 +154,10 @@ def store_exchange_daily_volume(spark: SparkSession, tables_dir: str) -> DataFra
 
 def store_latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed ticker's bars from its latest local trading date."""
-    listings = listings_dim(spark, tables_dir, "ticker", "tz")
-    return B.latest_session(_store(spark, tables_dir), listings)
+    listings = read_table(spark, tables_dir, "listings").select("ticker", "tz")
+    small = fits_broadcast(listings)
+    listings = F.broadcast(listings) if small else listings
+    return B.latest_session(_store(spark, tables_dir), listings, broadcast_last=small)
 
 
 def store_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

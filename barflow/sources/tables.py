@@ -36,6 +36,11 @@ def read_table_stream(
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``row_limit`` rows (a footer-only count for a bare table)."""
+    return df.count() <= row_limit
+
+
 def dimension(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a small dimension table for broadcast once its size is checked.
 
@@ -43,9 +48,7 @@ def dimension(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     check costs no scan. Beyond the limit the frame is returned unmarked and
     Spark plans a shuffle join (or AQE broadcasts it if it shrinks at run time).
     """
-    if df.count() <= row_limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
 
 
 def listings_dim(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
