@@ -246,7 +246,8 @@ _DETAILED_ORDER_SQL = (
 )
 
 
-def _detailed_sql(bars_sql: str) -> str:
+def detailed_sql(bars_sql: str) -> str:
+    """Price changes over ``bars_sql`` (bar columns, the time as ``instant``), as in the daily batch."""
     return f"""
 SELECT ticker, instant AS timestamp, open, high, low, close, volume, prev_close, price_change,
        round(price_change / nullif(prev_close, 0) * 100, 4) AS price_change_pct
@@ -256,7 +257,7 @@ FROM (SELECT *, round(close - prev_close, 4) AS price_change
 """
 
 
-DAILY_BATCH_SQL = _detailed_sql(
+DAILY_BATCH_SQL = detailed_sql(
     f"""SELECT ticker, {_INSTANT_SQL} AS instant,
               CASE WHEN NOT {_isnan_sql('open')} THEN open END AS open,
               CASE WHEN NOT {_isnan_sql('high')} THEN high END AS high,
@@ -265,7 +266,7 @@ DAILY_BATCH_SQL = _detailed_sql(
        FROM landed_bars"""
 )
 
-DETAILED_SINK_SQL = _detailed_sql(
+DETAILED_SINK_SQL = detailed_sql(
     "SELECT ticker, ts AS instant, open, high, low, close, volume FROM bar_store"
 )
 
