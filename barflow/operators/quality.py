@@ -159,3 +159,30 @@ def exchange_daily_volume(dated: DataFrame) -> DataFrame:
 def raw_partition_date(timestamp_text="timestamp"):
     """UTC date of a landed bar's instant; NULL when the text is unparsable."""
     return utc_date(parse_offset_text(timestamp_text))
+
+
+def vwap_against_close(vwap: DataFrame, daily: DataFrame, tolerance_pct: float) -> DataFrame:
+    """Per ticker and session: the trade feed's VWAP beside the stored daily bar's close.
+
+    Both inputs hold one row per (ticker, session_date), so the full outer
+    join is between two small aggregates that are already partitioned on the
+    join keys. A session found on only one side counts as a disagreement, as
+    does a close more than ``tolerance_pct`` percent from the VWAP.
+    """
+    t = vwap.select(
+        "ticker", "session_date", "vwap", F.col("volume").alias("trade_volume"), "trades"
+    )
+    b = daily.select("ticker", "session_date", "close", F.col("volume").alias("bar_volume"))
+    pct = F.try_divide(F.col("close") - F.col("vwap"), F.col("vwap")) * F.lit(100.0)
+    return (
+        t.join(b, ["ticker", "session_date"], "full_outer")
+        .withColumn("close_vs_vwap_pct", pct)
+        .withColumn(
+            "disagrees",
+            F.coalesce(F.abs(F.col("close_vs_vwap_pct")) > F.lit(float(tolerance_pct)), F.lit(True)),
+        )
+        .select(
+            "ticker", "session_date", "vwap", "trade_volume", "trades", "close", "bar_volume",
+            "close_vs_vwap_pct", "disagrees",
+        )
+    )

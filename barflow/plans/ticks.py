@@ -8,7 +8,9 @@ map-side, so a hot ticker costs one partial row per task and key.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.operators import quality as Q
 from barflow.operators import ticks as T
+from barflow.plans import store as store_plans
 from barflow.sources.tables import listings_dim, read_table
 
 
@@ -31,6 +33,22 @@ def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.daily_vwap(_trades(spark, tables_dir), listings_dim(spark, tables_dir, "ticker", "tz"))
 
 
+# A stored close further than this from the day's VWAP flags the session.
+DEFAULT_VWAP_TOLERANCE_PCT = 2.0
+
+
+def vwap_vs_close(
+    spark: SparkSession, tables_dir: str, tolerance_pct: float = DEFAULT_VWAP_TOLERANCE_PCT
+) -> DataFrame:
+    """Per ticker and session: the trades' VWAP against the stored daily bar's close.
+
+    Sessions the two feeds disagree on, or that only one feed has, are flagged.
+    """
+    return Q.vwap_against_close(
+        daily_vwap(spark, tables_dir), store_plans.store_daily_bars(spark, tables_dir), tolerance_pct
+    )
+
+
 def venue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and venue: trades, volume and share of the ticker's volume."""
     return T.venue_share(_trades(spark, tables_dir))
@@ -69,6 +87,14 @@ SELECT t.ticker, CAST(timezone(l.tz, t.ts) AS DATE) AS session_date,
 FROM {_UNIQUE_SQL} t JOIN listings l USING (ticker) GROUP BY ALL
 """
 
+VWAP_VS_CLOSE_SQL = f"""
+SELECT ticker, session_date, t.vwap, t.volume AS trade_volume, t.trades, b.close, b.volume AS bar_volume,
+       (b.close - t.vwap) / nullif(t.vwap, 0) * 100 AS close_vs_vwap_pct,
+       coalesce(abs((b.close - t.vwap) / nullif(t.vwap, 0) * 100) > {DEFAULT_VWAP_TOLERANCE_PCT}, true)
+           AS disagrees
+FROM ({DAILY_VWAP_SQL}) t FULL OUTER JOIN ({store_plans.DAILY_BARS_SQL}) b USING (ticker, session_date)
+"""
+
 VENUE_SHARE_SQL = f"""
 SELECT ticker, venue, trades, volume, volume / sum(volume) OVER (PARTITION BY ticker) AS share
 FROM (SELECT ticker, venue, count(*) AS trades, CAST(sum(size) AS BIGINT) AS volume

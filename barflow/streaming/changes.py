@@ -65,6 +65,7 @@ STAGED = schemas.extended(schemas.BAR, ("late", BooleanType()))
 # The state before the first trigger.
 _NO_MARK = {f.name: None for f in MARK.fields} | {"closed": False}
 
+
 # Bar times are compared as microseconds since the epoch, independent of time zones.
 def _ts_us():
     return F.unix_micros(F.col("timestamp"))
