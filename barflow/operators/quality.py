@@ -186,3 +186,45 @@ def vwap_against_close(vwap: DataFrame, daily: DataFrame, tolerance_pct: float)
             "close_vs_vwap_pct", "disagrees",
         )
     )
+
+
+def bar_gaps(dated: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """Per ticker and session: the minutes between its first and last bar that have no bar.
+
+    ``dated`` holds bars with ``ticker``, ``exchange`` and ``session_date``.
+    Repeated bars (reloads) count once, and a bar marks the minute it starts
+    in. ``missing_minutes`` is the span from the first to the last bar's
+    minute, less the minutes with a bar; ``gaps`` is the number of holes and
+    ``longest_gap_minutes`` the widest.
+
+    One aggregate does the work. A session's distinct bar minutes are
+    gathered into one sorted array, and the holes are read off neighbouring
+    elements. The set cannot exceed the minutes of one local day (1,500 on
+    a clock-change day), so the array is bounded however many rows a
+    ticker holds, and a hot ticker is spread over its sessions. Partial
+    aggregation removes repeated minutes before the shuffle.
+    """
+    minute = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(60_000_000))
+    mins = F.array_sort(F.collect_set(minute))
+    steps = F.zip_with(
+        F.slice("_mins", 2, F.size("_mins")),
+        F.slice("_mins", 1, F.size("_mins") - 1),
+        lambda later, earlier: later - earlier - F.lit(1),
+    )
+    first = F.element_at("_mins", 1)
+    last = F.element_at("_mins", -1)
+    return (
+        dated.groupBy("ticker", "exchange", "session_date")
+        .agg(mins.alias("_mins"))
+        .select(
+            "ticker",
+            "exchange",
+            "session_date",
+            F.timestamp_seconds(first * F.lit(60)).alias("first_bar"),
+            F.timestamp_seconds(last * F.lit(60)).alias("last_bar"),
+            F.size("_mins").cast("bigint").alias("bars"),
+            (last - first + F.lit(1) - F.size("_mins")).cast("bigint").alias("missing_minutes"),
+            F.size(F.filter(steps, lambda s: s > 0)).cast("bigint").alias("gaps"),
+            F.coalesce(F.array_max(steps), F.lit(0)).cast("bigint").alias("longest_gap_minutes"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import bars as B
 from barflow.operators import changes as C
+from barflow.operators.quality import bar_gaps as _bar_gaps
 from barflow.operators.quality import exchange_daily_volume as _exchange_daily_volume
 from barflow.operators.quality import load_audit as _load_audit
 from barflow.operators.summary import summarize
@@ -152,6 +153,22 @@ def store_exchange_daily_volume(spark: SparkSession, tables_dir: str) -> DataFra
     return _exchange_daily_volume(dated)
 
 
+def store_bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed ticker and local session: minutes inside the session's bar span with no bar.
+
+    Reloaded repeats need no deduplication first: each session keeps a set
+    of bar minutes, so a repeat adds nothing.
+    """
+    listings = listings_dim(spark, tables_dir, "ticker", "tz", "exchange")
+    dated = (
+        _store(spark, tables_dir)
+        .select("ticker", "ts")
+        .join(listings, "ticker")
+        .withColumn("session_date", B.local_date("ts", "tz"))
+    )
+    return _bar_gaps(dated)
+
+
 def store_latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed ticker's bars from its latest local trading date."""
     listings = read_table(spark, tables_dir, "listings").select("ticker", "tz")
@@ -306,6 +323,21 @@ SELECT l.exchange, CAST(timezone(l.tz, d.ts) AS DATE) AS session_date,
 FROM {_DEDUPED_SQL} d JOIN listings l USING (ticker) GROUP BY ALL
 """
 
+BAR_GAPS_SQL = """
+WITH m AS (
+  SELECT DISTINCT s.ticker, l.exchange, CAST(timezone(l.tz, s.ts) AS DATE) AS session_date,
+         CAST(floor(epoch_us(s.ts) / 60000000) AS BIGINT) AS minute
+  FROM bar_store s JOIN listings l USING (ticker)),
+g AS (
+  SELECT *, minute - lag(minute) OVER (PARTITION BY ticker, session_date ORDER BY minute) - 1 AS hole
+  FROM m)
+SELECT ticker, exchange, session_date,
+       to_timestamp(min(minute) * 60) AS first_bar, to_timestamp(max(minute) * 60) AS last_bar,
+       count(*) AS bars, max(minute) - min(minute) + 1 - count(*) AS missing_minutes,
+       count(*) FILTER (WHERE hole > 0) AS gaps, coalesce(max(hole), 0) AS longest_gap_minutes
+FROM g GROUP BY ticker, exchange, session_date
+"""
+
 LATEST_SESSION_SQL = """
 SELECT ticker, ts, open, high, low, close, volume, session_date
 FROM (SELECT s.*, CAST(timezone(l.tz, s.ts) AS DATE) AS session_date

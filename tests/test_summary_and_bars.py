@@ -1,10 +1,11 @@
-"""Summary rounding, latest-row selection, resampling and watch-list cleaning."""
+"""Summary rounding, latest-row selection, resampling, watch-list cleaning and bar gaps."""
 
 import datetime as dt
 
 from pyspark.sql import Row
 
 from barflow.operators import bars as B
+from barflow.operators.quality import bar_gaps
 from barflow.operators.summary import summarize
 from barflow.schemas import BAR
 
@@ -58,3 +59,49 @@ def test_watchlist_members_are_trimmed_and_upper_cased(spark):
     )
     got = sorted(tuple(r) for r in B.watchlist_members(wl).collect())
     assert got == [("Core", "X"), ("core", "BRK.B")]
+
+
+def _dated(spark, rows):
+    return spark.createDataFrame(
+        rows, "ticker string, exchange string, session_date date, ts timestamp"
+    )
+
+
+def test_bar_gaps_counts_each_minute_once(spark):
+    day = dt.date(2024, 3, 4)
+    at = lambda m, s=0: dt.datetime(2024, 3, 4, 14, tzinfo=UTC) + dt.timedelta(minutes=m, seconds=s)
+    rows = [
+        ("A", "X", day, at(0)),
+        ("A", "X", day, at(0)),  # a reload of the same bar
+        ("A", "X", day, at(1, 30)),  # off the minute: marks minute 1
+        ("A", "X", day, at(5)),
+        ("A", "X", day, at(7)),
+        ("B", "X", day, at(3)),  # a one-bar session
+    ]
+    out = {r.ticker: r for r in bar_gaps(_dated(spark, rows)).collect()}
+    a = out["A"]
+    assert (a.first_bar, a.last_bar) == (at(0).replace(tzinfo=None), at(7).replace(tzinfo=None))
+    assert (a.bars, a.missing_minutes, a.gaps, a.longest_gap_minutes) == (4, 4, 2, 3)
+    b = out["B"]
+    assert (b.bars, b.missing_minutes, b.gaps, b.longest_gap_minutes) == (1, 0, 0, 0)
+
+
+def test_bar_gaps_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 3, 4, tzinfo=UTC)
+    rows = []
+    for ticker in ("A", "B", "C"):
+        for day in range(3):
+            for _ in range(rnd.randint(1, 40)):
+                ts = base + dt.timedelta(days=day, minutes=rnd.randint(0, 90), seconds=rnd.choice((0, 0, 59)))
+                rows.append((ticker, "X", (base + dt.timedelta(days=day)).date(), ts))
+    got = {(r.ticker, r.session_date): (r.bars, r.missing_minutes, r.gaps, r.longest_gap_minutes)
+           for r in bar_gaps(_dated(spark, rows)).collect()}
+    want = {}
+    for key in {(t, d) for t, _, d, _ in rows}:
+        mins = sorted({int(ts.timestamp()) // 60 for t, _, d, ts in rows if (t, d) == key})
+        holes = [b - a - 1 for a, b in zip(mins, mins[1:])]
+        want[key] = (len(mins), mins[-1] - mins[0] + 1 - len(mins), sum(h > 0 for h in holes), max(holes, default=0))
+    assert got == want
