@@ -41,19 +41,14 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, so that sums of them hash well."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+# An odd multiplier, so that a window's hash depends on the order of its words.
+WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for each window of ``size`` consecutive word hashes, in order."""
-    count = len(hashes) - size + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
+    count = max(0, len(hashes) - size + 1)
     found = np.zeros(count, np.uint64)
-    for shift in range(size):
-        found = mix(found + hashes[shift : shift + count])
+    for shift in range(size if count else 0):
+        found = found * WINDOW_MULTIPLIER + hashes[shift : shift + count]
     return found
