@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from barflow.llm.samples import sample_labelled
 from barflow.llm.words import read_documents
 
 # The sample is bounded: this many texts per language, and this much of each.
@@ -45,18 +46,11 @@ def learn_dictionaries(
     ``labelled`` has doc_id, text and lang; rows with a null in any of them are
     ignored. The sample is the texts whose hashed ids come first.
     """
-    known = labelled.select("doc_id", "lang", "text").dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sampled = (
-        known.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= sample_texts)
-    )
-    ids = [row.doc_id for row in sampled.collect()]
     texts: dict[str, list[bytes]] = {}
-    chosen = known.filter(F.col("doc_id").isin(ids)).orderBy("doc_id", "lang", "text")
-    for row in chosen.select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect():
-        texts.setdefault(row.lang, []).append(letters_of(row.text))
+    chosen = sample_labelled(labelled, "lang", sample_texts).orderBy("doc_id", "label", "text")
+    start = F.left("text", F.lit(SAMPLE_CHARS)).alias("text")
+    for row in chosen.select("label", start).collect():
+        texts.setdefault(row.label, []).append(letters_of(row.text))
     joined = {lang: b" ".join(parts)[:dictionary_bytes] for lang, parts in texts.items()}
     return {lang: sample for lang, sample in sorted(joined.items()) if len(sample) >= 8}
 
