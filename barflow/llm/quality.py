@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from barflow.llm.words import WordHashes, read_documents, window_hashes
+from barflow.llm.words import hash_words, read_documents, window_hashes
 from barflow.sources.tables import table_path
 
 SYMBOLS = "#*$%&|<>"
@@ -28,13 +28,12 @@ COUNTS = (
 NAMES = [column.split()[0] for column in COUNTS.split(", ")]
 
 
-def text_counts(text: str | None, hashes: WordHashes) -> tuple[int, ...]:
-    """The counts named in ``COUNTS``; all are 0 for a null text."""
+def text_counts(text: str | None, ids: np.ndarray) -> tuple[int, ...]:
+    """The counts named in ``COUNTS``, given the words' hashes; all are 0 for a null text."""
     raw = (text or "").encode()
     words = raw.split()
     if not words:
         return (0, 0, sum(map((text or "").count, SYMBOLS)), 0, 0, 0, 0, 0)
-    ids = hashes.of(words)
     windows = window_hashes(ids, REPEAT_WINDOW)
     _, place, count = np.unique(windows, return_inverse=True, return_counts=True)
     covered = np.zeros(len(words) + 1, np.int64)
@@ -61,9 +60,10 @@ def count_texts(text: Column) -> Column:
 
     @pandas_udf(COUNTS)
     def counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in texts:
-            yield pd.DataFrame([text_counts(text, hashes) for text in batch], columns=NAMES)
+            hashes, numbers = hash_words(batch)
+            each = np.split(hashes, np.cumsum(numbers)[:-1])
+            yield pd.DataFrame(map(text_counts, batch, each), columns=NAMES)
 
     return counts(text)
 
