@@ -12,14 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType
 
+from barflow.llm.storage import stored
 from barflow.llm.words import hash_words, mixed, read_documents, split_words, window_hashes
 
 WINDOW_WORDS = 20
 # More rounds make symbols longer and fewer, but leave fewer whole ones in a window.
-ROUNDS = 3
+ROUNDS = 2
 # Texts are parsed together up to about this size.
 BLOCK_CHARS = 1 << 20
 RUN, PAIR = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
@@ -126,6 +130,18 @@ def text_windows(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
     return starts[text] + np.arange(len(text)) - first, text
 
 
+@pandas_udf(BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    """Texts as they are shuffled, at about a third of their size."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda text: None if text is None else squeeze(text.encode()))
+
+
+def restored(texts: pd.Series) -> pd.Series:
+    expand = zstandard.ZstdDecompressor().decompress
+    return texts.map(lambda text: None if text is None else expand(text).decode())
+
+
 def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
@@ -151,33 +167,22 @@ def find_anchors(docs: DataFrame, size: int) -> DataFrame:
 
 
 def find_windows(docs: DataFrame, size: int) -> DataFrame:
-    """(hash, doc_id, version, place) of those windows of ``docs`` whose anchor is in ``keys``.
-
-    A window that a text repeats is reported once.
-    """
+    """(hash, doc_id) of those windows of ``docs`` whose anchor is in ``keys``, once for each text."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, words, starts in text_blocks(batch["text"]):
+            for first, words, starts in text_blocks(restored(batch["packed"])):
                 places, text = text_windows(starts, size)
                 if not len(places):
                     continue
                 keys, hashes = anchors(words, size)[places], window_hashes(words, size)[places]
                 cuts = np.searchsorted(text, np.arange(len(starts)))
-                for i, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    row = batch.iloc[first + i]
-                    near = np.isin(_signed(keys[start:stop]), row["keys"])
-                    found, place = np.unique(hashes[start:stop][near], return_index=True)
-                    place = np.flatnonzero(near)[place]
-                    yield pd.DataFrame({
-                        "hash": _signed(found),
-                        "doc_id": row["doc_id"],
-                        "version": row["version"],
-                        "place": place,
-                    })
-
-    schema = "hash bigint, doc_id bigint, version bigint, place int"
-    return docs.select("doc_id", "version", "text", "keys").mapInPandas(find, schema)
+                for i, (start, stop) in enumerate(zip(cuts, cuts[1:]), first):
+                    near = np.isin(_signed(keys[start:stop]), batch["keys"].iloc[i])
+                    found = _signed(np.unique(hashes[start:stop][near]))
+                    yield pd.DataFrame({"hash": found, "doc_id": batch["doc_id"].iloc[i]})
+
+    return docs.select("doc_id", "packed", "keys").mapInPandas(find, "hash bigint, doc_id bigint")
 
 
 def kept_words(text: str | None, repeated: np.ndarray, size: int) -> tuple[int, int, str]:
@@ -208,33 +213,40 @@ def drop_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     # Copies of a text go as a whole, so only the first one is looked into.
-    firsts = docs.groupBy("version").agg(F.min("doc_id").alias("doc_id"))
+    firsts = docs.groupBy("version").agg(F.min("doc_id").alias("first"))
     found = find_anchors(docs, size)
     shared = found.groupBy("key").agg(F.min("version").alias("a"), F.max("version").alias("b"))
     near = found.join(shared.filter("a <> b").select("key"), "key", "left_semi")
     near = near.groupBy("version").agg(F.collect_set("key").alias("keys"))
-    near = near.join(firsts, "version")
-    windows = find_windows(docs.join(near, ["doc_id", "version"]), size).checkpoint()
-    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"))
-    repeated = windows.join(earliest, "hash").filter("first < doc_id").groupBy("version")
+    near = near.join(firsts, "version").withColumnRenamed("first", "doc_id")
+    packed = docs.select("doc_id", "version", compressed("text").alias("packed"))
+    windows = stored(find_windows(packed.join(near, ["doc_id", "version"]), size), "windows")
+    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("earliest"))
+    repeated = windows.join(earliest, "hash").filter("earliest < doc_id").groupBy("doc_id")
     repeated = repeated.agg(F.collect_set("hash").alias("repeated"))
-    plans = firsts.withColumnRenamed("doc_id", "first").join(repeated, "version", "left")
 
     def drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        none = np.zeros(0, np.int64)
         for batch in batches:
             rows = []
-            for row in batch.itertuples():
-                if row.is_copy and len(words := split_words(row.text)) >= size:
-                    rows.append((row.doc_id, len(words), len(words), ""))
-                    continue
-                known = none if row.repeated is None else row.repeated
-                rows.append((row.doc_id, *kept_words(row.text, known.view(np.uint64), size)))
+            columns = batch["doc_id"], restored(batch["packed"]), batch["is_copy"], batch["repeated"]
+            for doc_id, text, is_copy, hashes in zip(*columns):
+                if is_copy and len(words := split_words(text)) >= size:
+                    rows.append((doc_id, len(words), len(words), ""))
+                else:
+                    known = np.array([] if hashes is None else hashes, np.int64).view(np.uint64)
+                    rows.append((doc_id, *kept_words(text, known, size)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
 
-    copies = docs.join(plans, docs["version"].eqNullSafe(plans["version"]), "left")
-    copies = copies.select("doc_id", "text", (F.col("first") < F.col("doc_id")).alias("is_copy"), "repeated")
-    return copies.mapInPandas(drop, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    copies = docs.select("doc_id", "version").distinct().join(firsts, "version")
+    copies = copies.select("doc_id", "version", (F.col("first") < F.col("doc_id")).alias("is_copy"))
+    plans = copies.join(repeated, "doc_id", "left")
+    plans = plans.withColumnsRenamed({"doc_id": "id", "version": "text_version"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("text_version"))
+    return (
+        packed.join(plans, same)
+        .select("doc_id", "packed", "is_copy", "repeated")
+        .mapInPandas(drop, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    )
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

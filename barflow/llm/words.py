@@ -5,15 +5,19 @@ A word is a longest run of bytes other than the ASCII white space 0x09-0x0D and
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.sources.tables import table_path
 
 # Words are hashed in blocks of about this size, which stay in the processor's cache.
 BLOCK_BYTES = 1 << 19
+# Texts whose words are all held in memory at once.
+PIECE_CHARS = 1 << 22
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +95,12 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for shift in range(size if count else 0):
         found = found * WINDOW_MULTIPLIER + hashes[shift : shift + count]
     return found
+
+
+def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches cut so that each piece's texts, if more than one, have a bounded size together."""
+    for batch in batches:
+        chars = np.cumsum([len(text or "") for text in batch["text"]])
+        part = chars // PIECE_CHARS
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]):
+            yield batch.iloc[start:stop].reset_index(drop=True)
