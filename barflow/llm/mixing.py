@@ -27,8 +27,6 @@ MAX_RATE = 4.0
 TOLERANCE = 0.001
 MAX_STEPS = 40
 
-WORDS = F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+").alias("words")
-
 
 @dataclass
 class Domains:
@@ -41,6 +39,10 @@ class Domains:
     log_shares: list[list[float]]
 
 
+def _words() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+").alias("words")
+
+
 def _markers_found(markers: list[list[str]]) -> Column:
     """How many different markers of each domain are among ``words``."""
     return F.array(*(F.size(F.array_intersect("words", F.lit(own))) for own in markers))
@@ -60,7 +62,7 @@ def learn_domains(
     labelled text are left out.
     """
     sample = sample_labelled(labelled.filter(F.col(domain).isin(names)), domain, sample_texts)
-    sample = sample.select("label", WORDS).checkpoint()
+    sample = sample.select("label", _words()).checkpoint()
     texts = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
     names = [name for name in names if name in texts]
     if not names:
@@ -114,7 +116,7 @@ def memberships(domains: Domains) -> Column:
 
 def with_shares(docs: DataFrame, domains: Domains, key: Column) -> DataFrame:
     """``key`` of each row of ``docs`` with n_tokens, the number of words, and ``shares``."""
-    found = docs.select(key.alias("key"), WORDS).select(
+    found = docs.select(key.alias("key"), _words()).select(
         "key",
         F.size(F.array_remove("words", "")).cast("bigint").alias("n_tokens"),
         _markers_found(domains.markers).alias("found"),
