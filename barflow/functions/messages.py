@@ -33,7 +33,9 @@ REJECT_REASONS = (
 # real string value can equal it.
 _NAN_MARK = "\u0000NaN"
 _NAN_MARK_JSON = '"\\\\u0000NaN"'  # the regex replacement text for "\u0000NaN"
-_BARE_NAN = r"(?<=[:\[,])(\s*)-?NaN(?=\s*[,}\]])"
+# Only a token after a key's closing quote and colon counts: within a text, the
+# quote would be escaped.
+_BARE_NAN = r'(?<=[^\\]"\s{0,8}:\s{0,8})-?NaN(?=\s*[,}])'
 
 
 def _col(c) -> Column:
@@ -41,10 +43,17 @@ def _col(c) -> Column:
 
 
 def parsed_value(value) -> Column:
-    """The message value as a VARIANT; NULL unless it is well-formed JSON."""
+    """The message value as a VARIANT; NULL unless it is one well-formed JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the only
+    element of a list with a field after it, which anything left over breaks.
+    """
     text = _col(value).cast("string")
-    guarded = F.regexp_replace(text, _BARE_NAN, F.lit("$1" + _NAN_MARK_JSON))
-    return F.try_parse_json(guarded)
+    guarded = F.regexp_replace(text, _BARE_NAN, F.lit(_NAN_MARK_JSON))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":['), guarded, F.lit('],"end":0}')))
+    whole = F.try_variant_get(wrapped, "$.end", "int").isNotNull()
+    alone = F.try_variant_get(wrapped, "$.value[1]", "variant").isNull()
+    return F.when(whole & alone, F.try_variant_get(wrapped, "$.value[0]", "variant"))
 
 
 def is_object(v) -> Column:

@@ -8,8 +8,10 @@ instants are handled as epoch microseconds, and local wall clocks come from
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bar time text as producers write it: '2024-03-11 09:30:00-04:00'.
-OFFSET_TEXT_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
+# Bar time text as producers write it, '2024-03-11 09:30:00-04:00', and its ISO
+# 8601 variants: a T before the time, fractions of a second, an offset without colon.
+OFFSET_TEXT_PATTERN = "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX][XX]"
+ENDS_WITH_OFFSET = r"(Z|[+-]\d\d:?\d\d)$"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
@@ -21,7 +23,8 @@ def _col(c) -> Column:
 
 def parse_offset_text(text) -> Column:
     """Offset-bearing text to the instant it names; NULL when unparsable."""
-    return F.try_to_timestamp(_col(text), F.lit(OFFSET_TEXT_PATTERN))
+    parsed = F.try_to_timestamp(_col(text), F.lit(OFFSET_TEXT_PATTERN))
+    return F.when(_col(text).rlike(ENDS_WITH_OFFSET), parsed)
 
 
 def utc_date(ts) -> Column:

@@ -88,18 +88,15 @@ def with_session_date(df: DataFrame, listings: DataFrame, ts_col: str = "ts") ->
     )
 
 
-def latest_session(store: DataFrame, listings: DataFrame, broadcast_last: bool = False) -> DataFrame:
+def latest_session(store: DataFrame, listings: DataFrame) -> DataFrame:
     """Each listed ticker's rows from its latest exchange-local trading date.
 
     The latest date per ticker is a small partial aggregate joined back, so no
     ticker's history is sorted in one task. It has at most one row per listed
-    ticker, so when the listings fit a broadcast (``broadcast_last``) so does
-    it, and the stored bars are never shuffled for the join.
+    ticker, so Spark can broadcast it where its size allows.
     """
     dated = with_session_date(store, listings)
     last = dated.groupBy("ticker").agg(F.max("session_date").alias("_last"))
-    if broadcast_last:
-        last = F.broadcast(last)
     return (
         dated.join(last, "ticker")
         .where(F.col("session_date") == F.col("_last"))
@@ -165,7 +162,7 @@ def watchlist_filter(store: DataFrame, watchlists: DataFrame, list_name: str) ->
         .select("ticker")
         .distinct()
     )
-    return store.join(F.broadcast(members), "ticker", "left_semi")
+    return store.join(members, "ticker", "left_semi")
 
 
 def watchlist_latest_closes(store: DataFrame, watchlists: DataFrame) -> DataFrame:

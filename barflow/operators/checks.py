@@ -1,6 +1,6 @@
 """Consistency checks between the dated detailed and summary datasets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,7 @@ def check_output(detailed: DataFrame | None, summary: DataFrame | None) -> DataF
     first reduced to one row per ticker (partial aggregates), so the full
     outer join that compares them is over tickers, not bars.
     """
-    spark = (detailed if detailed is not None else summary).sparkSession
+    spark = SparkSession.active()
     empty = "ticker string, volume bigint"
     per_detailed = (
         detailed.groupBy("ticker").agg(

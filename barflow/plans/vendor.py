@@ -8,7 +8,7 @@ from barflow.operators import bars as B
 from barflow.operators import messages as M
 from barflow.session import new_run_dir
 from barflow.sources import topics
-from barflow.sources.tables import fits_broadcast, read_table
+from barflow.sources.tables import read_table
 
 
 def normalize_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,23 +46,19 @@ QUALIFY row_number() OVER (PARTITION BY ticker, bar_start
 """
 
 
-def latest_vendor_session(
-    vendor: DataFrame, listings: DataFrame, broadcast_latest: bool = False
-) -> DataFrame:
+def latest_vendor_session(vendor: DataFrame, listings: DataFrame) -> DataFrame:
     """Each listed ticker's rows of its latest local session date, from that date's last pull.
 
     Both "latest" choices are small aggregates joined back, so no ticker's
-    rows gather in one task. Each holds at most one row per listed ticker, so
-    when the listings fit a broadcast (``broadcast_latest``) so do they.
+    rows gather in one task. Each holds at most one row per listed ticker.
     """
-    small = F.broadcast if broadcast_latest else (lambda df: df)
     dated = vendor.join(listings.select("ticker", "tz"), "ticker").withColumn(
         "session_date", local_date("bar_start", "tz")
     )
     last_date = dated.groupBy("ticker").agg(F.max("session_date").alias("session_date"))
-    on_last = dated.join(small(last_date), ["ticker", "session_date"])
+    on_last = dated.join(last_date, ["ticker", "session_date"])
     last_pull = on_last.groupBy("ticker", "session_date").agg(F.max("fetched_at").alias("fetched_at"))
-    return on_last.join(small(last_pull), ["ticker", "session_date", "fetched_at"])
+    return on_last.join(last_pull, ["ticker", "session_date", "fetched_at"])
 
 
 def vendor_backfill(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None) -> DataFrame:
@@ -73,11 +69,7 @@ def vendor_backfill(spark: SparkSession, tables_dir: str, tickers: list[str] | N
     listings = read_table(spark, tables_dir, "listings").select("ticker", "tz")
     if tickers is not None:
         listings = listings.where(F.col("ticker").isin(list(tickers)))
-    fits = fits_broadcast(listings)
-    listings = F.broadcast(listings) if fits else listings
-    session = latest_vendor_session(
-        read_table(spark, tables_dir, "vendor_history"), listings, broadcast_latest=fits
-    )
+    session = latest_vendor_session(read_table(spark, tables_dir, "vendor_history"), listings)
     bars = B.normalize_vendor(session)
     daily = topics.file_topic(new_run_dir(spark, "topic"), "bars.daily")
     topics.publish(M.encode(bars, listings, ts_col="timestamp"), daily)

@@ -1,7 +1,6 @@
 """Readers for the input tables, one Parquet dataset per table name."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow import schemas
 
@@ -20,38 +19,16 @@ def read_table_stream(
 ) -> DataFrame:
     """Read table ``name`` as a file stream over ``tables_dir``.
 
-    A file stream watches a directory; the glob filter keeps it to the one
-    table, and every file already there is new on the first trigger.
+    The table may be one file or a folder of part files; all that is there is
+    new on the first trigger. A file stream takes only folders and patterns,
+    and the bracket makes a pattern of the table's name.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option(
-        "pathGlobFilter", f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(tables_dir)
-
-
-# Dimension tables such as listings are broadcast only below this many rows;
-# above it the join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``row_limit`` rows (a footer-only count for a bare table)."""
-    return df.count() <= row_limit
-
-
-def dimension(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a small dimension table for broadcast once its size is checked.
-
-    The count of an unfiltered Parquet table comes from file footers, so the
-    check costs no scan. Beyond the limit the frame is returned unmarked and
-    Spark plans a shuffle join (or AQE broadcasts it if it shrinks at run time).
-    """
-    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")
 
 
 def listings_dim(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The listings master projected to ``columns`` and size-checked for broadcast."""
-    listings = read_table(spark, tables_dir, "listings")
-    return dimension(listings.select(*columns))
+    """The listings master projected to ``columns``; Spark broadcasts it if its size allows."""
+    return read_table(spark, tables_dir, "listings").select(*columns)

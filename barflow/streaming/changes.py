@@ -73,10 +73,13 @@ def _ts_us():
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The folder of a price-change stream and its lateness bound."""
+    """The folder of a price-change stream and its lateness bound.
+
+    Without a bound, all bars are held until ``close``, so none can come too late.
+    """
 
     path: str
-    lateness: timedelta = timedelta(days=1)
+    lateness: timedelta | None = None
 
     def _dir(self, part: str, batch: int | None = None) -> str:
         root = f"{self.path.rstrip('/')}/{part}"
@@ -210,7 +213,7 @@ class ChangeLog:
             spark,
             batch=batch,
             max_us=max_us,
-            watermark_us=None if max_us is None else max_us - self.lateness_us,
+            watermark_us=None if None in (max_us, self.lateness) else max_us - self.lateness_us,
             emitted_below_us=hi_us if hi_us is not None else prev["emitted_below_us"],
             batch_max_us=batch_max,
             last_batch=last_batch,

@@ -111,3 +111,9 @@ def test_tables_are_created_once_with_typed_columns(spark):
     assert cols["timestamp"] == "timestamp" and cols["volume"] == "bigint" and cols["loaded_at"] == "timestamp"
     summary_cols = [f.name for f in wh.read("stock_summary").schema.fields]
     assert summary_cols == [*schemas.SUMMARY_COLUMNS, "loaded_at"]
+
+
+def test_missing_datasets_fail_the_check(spark):
+    from barflow.operators.checks import check_output
+
+    assert check_output(None, None).first().passed is False

@@ -138,3 +138,35 @@ def test_offset_text_round_trips_across_clock_changes(spark):
     for r in out.collect():
         assert r.back == r.ts
         assert not r.txt.endswith("Z")
+
+
+# Deliberately malformed values, made up for the test.
+@pytest.mark.parametrize(
+    "value, accepted",
+    [
+        ('{"a": 1}', True),
+        (' {"a": "x, NaN, y", "b": NaN} ', True),
+        ('{"a": 1} junk', False),
+        ('{"a": 1}{"a": 1}', False),
+        ('{"a": 1},{"a": 1}', False),
+        ('{"a": 1}]', False),
+        ('{"a": 1, "a": 2}', False),
+        ("[1]", False),
+    ],
+)
+def test_a_value_is_one_object(spark, value, accepted):
+    from barflow.functions.messages import is_object, parsed_value
+
+    row = spark.createDataFrame([(value,)], "value string").select(is_object(parsed_value("value"))).first()
+    assert row[0] == accepted
+
+
+@pytest.mark.parametrize(
+    "text", ["2024-03-11T09:30:00-04:00", "2024-03-11 09:30:00.000-04:00", "2024-03-11 09:30:00-0400"]
+)
+def test_time_spellings(spark, text):
+    from barflow.functions.times import parse_offset_text
+
+    frame = spark.createDataFrame([(text,), ("2024-03-11 09:30:00",)], "text string")
+    instants = [r[0] for r in frame.select(F.unix_seconds(parse_offset_text("text"))).collect()]
+    assert instants == [1710163800, None]
