@@ -114,6 +114,4 @@ def test_tables_are_created_once_with_typed_columns(spark):
 
 
 def test_missing_datasets_fail_the_check(spark):
-    from barflow.operators.checks import check_output
-
     assert check_output(None, None).first().passed is False
