@@ -6,6 +6,7 @@ rates at which documents are repeated then solve a least-squares problem with
 bounds: the tokens that the domains can expect should match their targets.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from barflow.llm.samples import sample_labelled
 from barflow.llm.words import read_documents
 
+LOGGER = logging.getLogger(__name__)
+
 TARGET_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 # The classifier's sample is bounded: this many labelled texts per domain.
 SAMPLE_TEXTS = 400
 MARKERS = 100
 
-# No document is dropped, and none is repeated more often than is still useful.
+# No document is dropped. Scarce domains are repeated as often as their targets ask for.
 MIN_RATE = 1.0
-MAX_RATE = 4.0
+MAX_RATE = math.inf
 TOLERANCE = 0.001
+# A domain whose share of tokens is further than this from its target is warned of.
+MISSED = 0.01
 MAX_STEPS = 40
 
 
@@ -170,6 +175,10 @@ def fit_rates(
         before, reached = reached, tokens(steps)
         if all(abs(r - b) <= TOLERANCE * p for r, b, p in zip(reached, before, present)):
             break
+    for k, (r, target) in enumerate(zip(reached, targets)):
+        share = r / sum(reached)
+        level = logging.INFO if abs(share - target) <= MISSED else logging.WARNING
+        LOGGER.log(level, "domain %d has %.4f of the tokens; its target is %.4f", k, share, target)
     return steps
 
 
@@ -180,14 +189,18 @@ def _copies(rate: Column, key: str) -> Column:
 
 
 def document_mix(
-    docs: DataFrame, labelled: DataFrame, domain: str, weights: dict[str, float]
+    docs: DataFrame,
+    labelled: DataFrame,
+    domain: str,
+    weights: dict[str, float],
+    max_rate: float = MAX_RATE,
 ) -> tuple[DataFrame, Domains, list[list[float]]]:
     """(doc_id, n_tokens, shares) of all ``docs``, the classifier and the descent's steps."""
     domains = learn_domains(labelled, domain, [name for name, w in weights.items() if w > 0])
     members = with_shares(docs, domains, F.col("doc_id")).checkpoint()
     members = members.withColumnRenamed("key", "doc_id")
     total = sum(weights[name] for name in domains.names)
-    steps = fit_rates(members, [weights[name] / total for name in domains.names])
+    steps = fit_rates(members, [weights[name] / total for name in domains.names], high=max_rate)
     return members, domains, steps
 
 
@@ -196,19 +209,21 @@ def mix(
     labelled: DataFrame,
     domain: str = "lang",
     weights: dict[str, float] = TARGET_WEIGHTS,
+    max_rate: float = MAX_RATE,
 ) -> DataFrame:
     """``docs`` with documents of scarce domains repeated, towards the ``weights``.
 
     ``labelled`` has doc_id, text and the column ``domain``, of which a bounded
-    sample is used. Every row is kept at least once. A null or empty text has
+    sample is used. Every row is kept at least once, and repeated ``max_rate``
+    times at most; a bound can keep scarce domains from their weights. A null or empty text has
     the average share in each domain. Without any labelled text, ``docs``
     comes back as it is. All columns are passed on.
     """
-    _, domains, steps = document_mix(docs, labelled, domain, weights)
+    _, domains, steps = document_mix(docs, labelled, domain, weights, max_rate)
     if not steps:
         return docs
     rows = with_shares(docs, domains, F.struct(*docs.columns))
-    copies = _copies(_rate(F.col("shares"), steps, MIN_RATE, MAX_RATE), "key.doc_id")
+    copies = _copies(_rate(F.col("shares"), steps, MIN_RATE, max_rate), "key.doc_id")
     return rows.select("key", F.explode(F.sequence(F.lit(1), copies))).select("key.*")
 
 

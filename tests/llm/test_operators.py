@@ -208,6 +208,15 @@ def test_rates_solve_the_least_squares(spark):
     assert sums[0] / sum(sums) == pytest.approx(0.5, abs=0.01)
 
 
+def test_scarce_domains_reach_their_targets(spark):
+    rows = [([1.0, 0.0, 0.0], 9000), ([0.0, 1.0, 0.0], 300), ([0.0, 0.0, 1.0], 700)]
+    members = spark.createDataFrame(rows, "shares array<double>, n_tokens bigint")
+    targets = [0.64, 0.18, 0.18]
+    rate = mixing._rate(F.col("shares"), mixing.fit_rates(members, targets), mixing.MIN_RATE, mixing.MAX_RATE)
+    sums = members.select(*(F.sum(rate * F.col("n_tokens") * F.col("shares")[k]) for k in range(3))).first()
+    assert [s / sum(sums) for s in sums] == pytest.approx(targets, abs=0.005)
+
+
 def test_packing_loses_nothing(docs, rows):
     tokenizer = packing.read_tokenizer()
     encoding = packing.byte_level_encoding(tokenizer)
