@@ -71,6 +71,33 @@ def test_scores_add_up(docs, rows):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_scores_use_every_ngram_seen_twice(spark, monkeypatch):
+    """Also where each is far below a millionth of all tokens, and over many shards."""
+    monkeypatch.setattr(ngrams, "SHARD_TOKENS", 1 << 18)
+    texts = ["a b c", "a b c", "b d"] + ["x " * 500_000] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = ngrams.train(docs)
+    sentences = [["^", *text.split(), "$"] for text in texts[:3]]
+    grams = Counter(tuple(s[i : i + n]) for s in sentences for n in (1, 2, 3) for i in range(len(s) - n + 1))
+    grams[("^",)] = grams[("$",)] = len(texts)
+    grams[("^", "x")] = 5
+
+    def chance(context, word):
+        if not context:
+            return (1 - model.unseen) * grams[(word,)] / model.tokens
+        after = {g: n for g, n in grams.items() if g[:-1] == context and n >= 2}
+        share = max(0, after.get((*context, word), 0) - 0.75) / grams[context]
+        left = 1 - sum(n - 0.75 for n in after.values()) / grams[context]
+        return share + left * chance(context[1:], word)
+
+    expected = [
+        sum(math.log10(chance(tuple(s[max(0, i - 2) : i]), s[i])) for i in range(1, len(s))) for s in sentences
+    ]
+    found = {r.doc_id: r.score for r in ngrams.score_texts(docs.filter("doc_id < 3"), model).collect()}
+    assert model.shards > 1
+    assert [found[i] for i in range(3)] == pytest.approx(expected, abs=0.01)
+
+
 def test_repeats_match_a_scan(docs, rows):
     size, first, expected = 20, {}, {}
     for doc_id, text in sorted({(r[0], r[1]) for r in rows if r[0] is not None}, key=lambda r: r[0]):
