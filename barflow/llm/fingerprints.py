@@ -1,8 +1,8 @@
 """I-Match fingerprints: hashes of the telling terms of a text.
 
 Terms that occur in too many documents say little, and those found in only one
-are mostly slips. What lies between is split at random into small lexicons. A
-text's terms within one lexicon are sorted and hashed together; the hashes for
+are mostly slips. What lies between is split at random into lexicons: into halves
+and eighths, so that every such term counts, and small ones besides. A text's terms within one lexicon are sorted and hashed together; the hashes for
 all lexicons make up its fingerprint. An edit changes the hashes of those
 lexicons only that hold one of the changed terms.
 """
@@ -16,14 +16,21 @@ from barflow.llm.words import read_documents
 MIN_DOCUMENTS = 2
 MAX_SHARE = 0.02
 
-# Lexicons by the share of terms that each holds: 12 of 1/128, 8 of 1/1024 and 12
-# of 1/8192. Short texts are told apart by the first, long ones by the last.
-LEXICON = """
+# Small lexicons by the share of terms that each holds: 12 of 1/128, 8 of 1/1024 and
+# 12 of 1/8192. The longer a text, the smaller those that an edit leaves as they are.
+SMALL_LEXICON = """
     case when hash & 127 < 12 then hash & 127
          when hash & 127 = 127 then 12 + (shiftright(hash, 7) & 7)
          when hash & 127 = 126 and shiftright(hash, 7) & 63 < 12 then 20 + (shiftright(hash, 7) & 63)
     end"""
-LEXICONS = 32
+# For each lexicon, those of a text's sorted ``terms`` that it holds.
+LEXICON_TERMS = f"""
+    concat(
+        transform(sequence(0, 1), i -> filter(terms, hash -> shiftright(hash, 20) & 1 = i)),
+        transform(sequence(0, 7), i -> filter(terms, hash -> shiftright(hash, 21) & 7 = i)),
+        flatten(transform(
+            array(filter(terms, hash -> ({SMALL_LEXICON}) is not null)),
+            few -> transform(sequence(0, 31), i -> filter(few, hash -> ({SMALL_LEXICON}) = i)))))"""
 EMPTY = "-"
 
 
@@ -57,11 +64,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_terms(text: Column) -> Column:
-    """The hashes of the different lower-case words of ``text`` that are in some lexicon."""
-    words = F.transform(F.split(F.lower(text), r"[ \t-\r]+"), lambda word: F.xxhash64(word))
-    chosen = F.filter(words, lambda h: (h.bitwiseAND(127) < 12) | (h.bitwiseAND(127) > 125))
-    return F.array_distinct(chosen)
+def text_terms(text: Column) -> Column:
+    """The hashes of the different lower-case words of ``text``."""
+    words = F.array_remove(F.split(F.lower(text), r"[ \t-\r]+"), "")
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def imatch(texts: DataFrame, counted: DataFrame, documents: int) -> DataFrame:
@@ -72,13 +78,11 @@ def imatch(texts: DataFrame, counted: DataFrame, documents: int) -> DataFrame:
     """
     telling = counted.select(F.explode("terms").alias("hash")).groupBy("hash").count()
     band = F.col("count").between(MIN_DOCUMENTS, max(MIN_DOCUMENTS, MAX_SHARE * documents))
-    telling = telling.filter(band).select("hash", F.expr(LEXICON).alias("lexicon"))
-    held = texts.select("key", F.explode("terms").alias("hash")).join(telling.dropna(), "hash")
-    parts = held.groupBy("key", "lexicon").agg(
-        F.hash(F.sort_array(F.collect_list("hash"))).alias("part")
-    )
-    each = [F.max(F.when(F.col("lexicon") == i, F.col("part"))) for i in range(LEXICONS)]
-    return parts.groupBy("key").agg(F.array(*each).alias("hashes"))
+    held = texts.select("key", F.explode("terms").alias("hash"))
+    held = held.join(telling.filter(band).select("hash"), "hash")
+    held = held.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("terms"))
+    hashes = F.transform(F.expr(LEXICON_TERMS), lambda own: F.when(F.size(own) > 0, F.hash(own)))
+    return held.select("key", hashes.alias("hashes"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -115,8 +119,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("key"),
         F.xxhash64("edited").alias("edited_key"),
         F.xxhash64("next_text").alias("next_key"),
-        lexicon_terms(F.col("text")).alias("terms"),
-        lexicon_terms(F.col("edited")).alias("edited_terms"),
+        text_terms(F.col("text")).alias("terms"),
+        text_terms(F.col("edited")).alias("edited_terms"),
     ).checkpoint()
     both = rows.select("key", "terms").union(rows.select("edited_key", "edited_terms"))
     prints = imatch(both.dropDuplicates(["key"]), rows, rows.count()).checkpoint()

@@ -278,3 +278,15 @@ def test_fingerprints_tell_texts_apart(docs):
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
     assert found[14].fingerprint == found[60].fingerprint != found[6].fingerprint
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found.values())
+
+
+def test_every_telling_term_counts(spark):
+    """Leaving out any one term changes the fingerprint of a short text, but not all of it."""
+    words = [f"word{i}" for i in range(12)]
+    texts = [words] + [words[:i] + words[i + 1 :] for i in range(12)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "key int, text string")
+    frame = frame.select("key", fingerprints.text_terms(F.col("text")).alias("terms"))
+    prints = fingerprints.imatch(frame, frame, 1000)
+    whole = prints.filter("key = 0").select(F.col("hashes").alias("whole"))
+    near = prints.filter("key > 0").crossJoin(whole).select(fingerprints.likeness("hashes", "whole")).collect()
+    assert len(near) == 12 and all(0 < r[0] < 1 for r in near)
