@@ -175,6 +175,28 @@ def test_lines_repeated_with_an_edit_go(spark):
     assert kept == {0: (base, 0), 1: ("short", 1), 2: ("", 2), 3: ("new", 1), 4: (None, 0)}
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    """Random letters with random edits, compared with all pairs' distances."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for length in (19, 20, 39, 41, 60, 83, 121, 239, 300, 330):
+        line = "".join(rng.choice(list("abcdefgh"), length))
+        texts.append(line)
+        for count in (1, length // 20, length // 20 + 1, 16):
+            edited = list(line)
+            for place in sorted(rng.choice(length, count, replace=False), reverse=True):
+                edited[place : place + 1] = [[], ["x"], [edited[place], "y"]][rng.integers(3)]
+            texts.append("".join(edited))
+    expected = {
+        i for i, b in enumerate(texts) for a in texts[:i]
+        if a == b or edits(a, b) <= min(15, min(len(a), len(b)) // 20)
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = lines.drop_repeated_lines(docs).filter("n_removed = 1").collect()
+    assert {r.doc_id for r in found} == expected
+    assert len(expected) > 15
+
+
 @pytest.mark.parametrize("limit", [1, 2, 3])
 def test_banded_edit_distance(spark, limit):
     rng = np.random.default_rng(limit)
