@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.samples import sample_labelled
+from barflow.llm.samples import sample_texts
 from barflow.llm.words import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
@@ -262,9 +262,9 @@ def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(find, schema)
 
 
-def learn_field(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Field:
+def learn_field(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Field:
     """Fit the field on a bounded sample of ``docs``."""
-    sample = sample_labelled(docs.withColumn("label", F.lit(1)), "label", sample_texts)
+    sample = sample_texts(docs, texts)
     start = F.left("text", F.lit(SAMPLE_CHARS)).alias("text")
     return fit_field([row.text for row in sample.orderBy("doc_id", "text").select(start).collect()])
 

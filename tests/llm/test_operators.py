@@ -19,6 +19,7 @@ from barflow.llm import (
     personal,
     quality,
     repeats,
+    samples,
     simhash,
 )
 
@@ -285,6 +286,15 @@ def test_packing_loses_nothing(docs, rows):
         assert [offset for offset, _ in held] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_samples_are_cut_down_in_each_partition(docs):
+    ids = samples.sampled_ids(docs, 4000)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+    ranked = samples.sample_labelled(docs.withColumn("label", F.lit(1)), "label", 20)
+    found = samples.sample_texts(docs, 20)
+    assert sorted(map(tuple, found.collect())) == sorted((r.doc_id, r.text) for r in ranked.collect())
+
+
 def test_personal_data_in_other_forms():
     """The numbers and addresses are made up for the test."""
     known = ["+1 (269) 555-3212 and ann.b@mail.example.com or 10.20.30.40"] * 50
