@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,17 +31,20 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 MAX_KNOWN_WORDS = 400_000
 
 
-# One-to-one groups from tokens (a, b) on, their number, and the ends in a and b of
-# the irregular group after them, which is empty at the end of a text.
-Stretch = tuple[int, int, int, int, int]
+# How many tokens the first probe of a stretch compares.
+FIRST_PROBE = 4
 
 
-def align(a_ends: list[int], b_ends: list[int]) -> list[Stretch]:
-    """Align tokens by their end offsets; both lists rise and have the same last offset."""
-    stretches = []
+def align(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
+    """Group tokens that cover the same bytes: how many tokens of each side there are up to each group's end.
+
+    The arguments are the tokens' end offsets, which rise to the same last one.
+    """
+    a_groups: list[int] = []
+    b_groups: list[int] = []
     a, shift, size = 0, 0, len(a_ends)
     while a < size:
-        start, step = a, 1
+        start, step = a, FIRST_PROBE
         while a < size and a_ends[a : a + step] == b_ends[a + shift : a + shift + step]:
             a += step
             step *= 2
@@ -50,7 +54,8 @@ def align(a_ends: list[int], b_ends: list[int]) -> list[Stretch]:
                 a += step
         a = min(a, size)
         b = a + shift
-        same = a - start
+        a_groups += range(start + 1, a + 1)
+        b_groups += range(start + shift + 1, b + 1)
         if a < size:
             a_end, b_end = a_ends[a], b_ends[b]
             while a_end != b_end:
@@ -61,37 +66,39 @@ def align(a_ends: list[int], b_ends: list[int]) -> list[Stretch]:
                     b += 1
                     b_end = b_ends[b]
             a, b = a + 1, b + 1
-        stretches.append((start, start + shift, same, a, b))
-        shift = b - a
-    return stretches
+            a_groups.append(a)
+            b_groups.append(b)
+            shift = b - a
+    return a_groups, b_groups
+
+
+def named(ids: Iterable[int]) -> np.ndarray:
+    """Each id three times in a row as text, followed by a comma, a bar and a semicolon."""
+    return np.array([f"{i}{mark}".encode() for i in ids for mark in ",|;"])
 
 
-def written(stretches: list[Stretch], a_ids: np.ndarray, b_ids: np.ndarray, names: list[str]) -> str:
+def written(groups: tuple[list[int], list[int]], a_ids: np.ndarray, b_ids: np.ndarray, names: np.ndarray) -> bytes:
     """The groups' ids as ``a1,a2|b1;a3|b2,b3``.
 
-    ``names`` has each id three times in a row, followed by a comma, a bar and a semicolon.
+    ``names`` is of `named`.
     """
-    a, b, same, a_next, b_next = np.array(stretches, np.int64).reshape(-1, 5).T
-    # Where each group ends, for a stretch's one-to-one groups and the one after them.
-    several = a + same < a_next
-    sizes = same + several
-    places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
-    closing = places > np.repeat(same, sizes)
-    a_ends = np.where(closing, np.repeat(a_next, sizes), np.repeat(a, sizes) + places)
-    b_ends = np.where(closing, np.repeat(b_next, sizes), np.repeat(b, sizes) + places)
-    a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
-    marks = np.zeros(len(a_ids) + len(b_ids), np.int64)
-    marks[np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)] = 3 * a_ids
-    marks[np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)] = 3 * b_ids
-    marks[a_ends + b_ends - b_sizes - 1] += 1
-    marks[a_ends + b_ends - 1] += 2
-    return "".join(map(names.__getitem__, marks.tolist()))[:-1]
+    a_stops, b_stops = np.array(groups, np.int64)
+    a_sizes, b_sizes = np.diff(a_stops, prepend=0), np.diff(b_stops, prepend=0)
+    marks = np.empty(len(a_ids) + len(b_ids), np.int64)
+    marks[np.arange(len(a_ids)) + np.repeat(b_stops - b_sizes, a_sizes)] = 3 * a_ids
+    marks[np.arange(len(b_ids)) + np.repeat(a_stops, b_sizes)] = 3 * b_ids
+    marks[a_stops + b_stops - b_sizes - 1] += 1
+    marks[a_stops + b_stops - 1] += 2
+    return names[marks].tobytes().translate(None, b"\0")[:-1]
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of tokens that share bytes: one pair ends wherever a token of either side does."""
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    ending = np.zeros((2, 1 + max([0, *a_ends[-1:]])), bool)
+    ending[0, a_ends] = ending[1, b_ends] = True
+    places = np.flatnonzero(ending[0] | ending[1])
+    a_before, b_before = (np.cumsum(ending, axis=1) - ending)[:, places]
+    return a_before, b_before
 
 
 @dataclass(frozen=True)
@@ -112,6 +119,13 @@ def read_tokenizers(folder: str | None = None) -> TokenizerPair:
         return TokenizerPair(read_tokenizer(os.path.join(folder, "byte_bpe_50k.json")), model.read())
 
 
+class Tokens(NamedTuple):
+    """A text's token ids, and the byte offset at which each token ends."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+
 class PairEncoder:
     """Encodes texts with both tokenizers, as far as their tokens give back the text's bytes."""
 
@@ -129,29 +143,47 @@ class PairEncoder:
         self.b_sizes = np.array([len(piece) for piece in self.b_bytes])
 
         ids = range(max(len(self.a_sizes), len(self.b_sizes)))
-        self.names = [f"{i}{mark}" for i in ids for mark in ",|;"]
+        self.names = named(ids)
         # If no piece goes on after a space, texts are put together from the ids of their words.
         self.by_word = not any(re.search(rb"[^ ] ", piece) for piece in self.b_bytes)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.changed: set[str] = set()
 
     def learn_words(self, texts: Iterable[str | None]) -> None:
         """Encode the words of ``texts`` that are new, all at once."""
         if len(self.known) > MAX_KNOWN_WORDS:
-            self.known = {}
+            self.known, self.changed = {}, set()
         new = list({word for text in texts if text for word in text.split(" ")}.difference(self.known))
-        self.known.update(zip(new, self.b.encode(new, num_threads=1)))
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of a space and ``text``, by each tokenizer; none if the text is empty or changed."""
-        if not text:
-            return [], []
-        a, data = self.a.encode_ordinary(f" {text}"), f" {text}".encode()
-        if self.by_word and b"  " not in data and text[-1] != " ":
-            b = list(chain.from_iterable(map(self.known.__getitem__, text.split(" "))))
-        else:
-            b = self.b.encode(text)
-        same = self.a.decode_bytes(a) == data == b"".join(map(self.b_bytes.__getitem__, b))
-        return (a, b) if same else ([], [])
+        for word, ids in zip(new, self.b.encode(new, num_threads=1)):
+            self.known[word] = tuple(ids)
+            if not self._gives_back(ids, word):
+                self.changed.add(word)
+
+    def _gives_back(self, b: list[int], text: str) -> bool:
+        return b"".join(map(self.b_bytes.__getitem__, b)) == f" {text}".encode()
+
+    def _encode_b(self, text: str) -> Iterable[int]:
+        """Ids of ``text``, whose words are known if single spaces part them; none if it is changed."""
+        if self.by_word and "  " not in text and text[0] != " " != text[-1]:
+            words = text.split(" ")
+            same = not self.changed or self.changed.isdisjoint(words)
+            return chain.from_iterable(map(self.known.__getitem__, words)) if same else []
+        b = self.b.encode(text)
+        return b if self._gives_back(b, text) else []
+
+    def encode(self, text: str | None) -> tuple[Tokens, Tokens]:
+        """A space and ``text`` by each tokenizer; no tokens if the text is empty or changed."""
+        if text:
+            a = self._located(self.a.encode_ordinary(f" {text}"), self.a_sizes)
+            b = self._located(self._encode_b(text), self.b_sizes)
+            # The byte-level tokens are parts of the text, so they can only miss some of it.
+            if len(b.ends) and a.ends[-1] == b.ends[-1] == len(text.encode()) + 1:
+                return a, b
+        return self._located([], self.a_sizes), self._located([], self.b_sizes)
+
+    def _located(self, ids: Iterable[int], sizes: np.ndarray) -> Tokens:
+        found = np.fromiter(ids, np.int64)
+        return Tokens(found, np.cumsum(sizes[found]))
 
 
 ALIGNED = (
@@ -177,16 +209,15 @@ def align_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
             found = []
             for doc_id, text in zip(piece["doc_id"], piece["text"]):
                 a, b = encoder.encode(text)
-                a_array, b_array = np.array(a, np.int64), np.array(b, np.int64)
-                a_ends, b_ends = np.cumsum(encoder.a_sizes[a_array]), np.cumsum(encoder.b_sizes[b_array])
-                groups = written(align(a_ends.tolist(), b_ends.tolist()), a_array, b_array, encoder.names)
-                a_linked, b_linked = overlaps(a_ends, b_ends)
-                links = a_array[a_linked] << 32 | b_array[b_linked]
+                groups = written(align(a.ends.tolist(), b.ends.tolist()), a.ids, b.ids, encoder.names)
+                a_linked, b_linked = overlaps(a.ends, b.ends)
+                links = a.ids[a_linked] << 32 | b.ids[b_linked]
                 pairs, times = np.unique(links, return_counts=True)
-                digest = hashlib.sha256(groups.encode()).hexdigest() if a else ""
+                digest = hashlib.sha256(groups).hexdigest() if groups else ""
                 a_ids, b_ids = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
                 # Each further token of a group brings one link more.
-                counts = (len(a), len(b), len(a) + len(b) - len(links), len(links))
+                sizes = len(a.ids), len(b.ids)
+                counts = (*sizes, sum(sizes) - len(links), len(links))
                 found.append((first + number, doc_id, *counts, digest, a_ids, b_ids, times.astype(np.int32)))
             yield pd.DataFrame(found, columns=[column.split()[0] for column in ALIGNED.split(", ")])
 

@@ -22,7 +22,7 @@ def plain_groups(a_ends, b_ends):
 @pytest.mark.parametrize("share", [0.0, 0.5, 0.9, 0.99, 1.0])
 def test_groups_end_where_both_tokens_do(share):
     rng = random.Random(int(share * 100))
-    names = [f"{i}{mark}" for i in range(400) for mark in ",|;"]
+    names = alignment.named(range(400))
     for size in [1, 2, 3, 7, 64, 300]:
         both = [i for i in range(1, size) if rng.random() < share] + [size]
         a_ends, b_ends = (sorted({*both, *(i for i in range(1, size) if rng.random() < 0.3)}) for _ in "ab")
@@ -32,7 +32,7 @@ def test_groups_end_where_both_tokens_do(share):
             ",".join(map(str, range(a, a_end))) + "|" + ",".join(map(str, range(b, b_end)))
             for a, a_end, b, b_end in groups
         )
-        assert alignment.written(alignment.align(a_ends, b_ends), a_ids, b_ids, names) == expected
+        assert alignment.written(alignment.align(a_ends, b_ends), a_ids, b_ids, names).decode() == expected
         pairs = list(zip(*alignment.overlaps(np.array(a_ends), np.array(b_ends))))
         a_starts, b_starts = [0, *a_ends], [0, *b_ends]
         assert pairs == [
@@ -53,7 +53,7 @@ def test_words_give_the_ids_of_the_whole_text(tokenizers):
     texts = ["Über uns:  two  spaces", " lead", "trail ", "a\nb\r\n c\t d", "naïve 東京 🙂 <|endoftext|> <s>", "x" * 5000]
     encoder.learn_words(texts)
     for text in texts:
-        a, b = encoder.encode(text)
+        a, b = (tokens.ids.tolist() for tokens in encoder.encode(text))
         assert b == encoder.b.encode(text) and a == encoder.a.encode_ordinary(" " + text)
         assert b"".join(encoder.b_bytes[i] for i in b) == f" {text}".encode()
 
@@ -63,8 +63,7 @@ def test_links_are_counted_over_all_documents(docs, no_docs, rows, tokenizers):
     expected, links, texts_with = [], [], Counter()
     for doc_id, text, *_ in rows:
         encoder.learn_words([text])
-        a, b = encoder.encode(text)
-        a_ends, b_ends = np.cumsum(encoder.a_sizes[a]).tolist(), np.cumsum(encoder.b_sizes[b]).tolist()
+        (a, a_ends), (b, b_ends) = ((t.ids.tolist(), t.ends.tolist()) for t in encoder.encode(text))
         groups = plain_groups(a_ends, b_ends)
         pairs = [(a[i], b[j]) for i, j in zip(*alignment.overlaps(np.array(a_ends), np.array(b_ends)))] if a else []
         text = ";".join(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])) for i, k, j, m in groups)
