@@ -49,7 +49,9 @@ def parsed_value(value) -> Column:
     element of a list with a field after it, which anything left over breaks.
     """
     text = _col(value).cast("string")
-    guarded = F.regexp_replace(text, _BARE_NAN, F.lit(_NAN_MARK_JSON))
+    # The pattern is slow, and few values hold the token at all.
+    marked = F.regexp_replace(text, _BARE_NAN, F.lit(_NAN_MARK_JSON))
+    guarded = F.when(F.contains(text, F.lit("NaN")), marked).otherwise(text)
     wrapped = F.try_parse_json(F.concat(F.lit('{"value":['), guarded, F.lit('],"end":0}')))
     whole = F.try_variant_get(wrapped, "$.end", "int").isNotNull()
     alone = F.try_variant_get(wrapped, "$.value[1]", "variant").isNull()

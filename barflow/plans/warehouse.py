@@ -18,6 +18,7 @@ from barflow.plans import streams as streams_sql
 from barflow.plans.streams import read_landed
 from barflow.session import new_run_dir
 from barflow.sources import lake
+from barflow.sources.incremental import IncrementalWarehouse
 from barflow.sources.tables import read_table, read_table_stream
 from barflow.sources.warehouse import Warehouse, load_report
 from barflow.streaming import pipelines as P
@@ -93,6 +94,21 @@ def warehouse_replace_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_runs(warehouse: IncrementalWarehouse, store: DataFrame) -> None:
+    """Load the bar store's runs one after another, oldest first."""
+    warehouse.ensure_tables()
+    bars = store.withColumnRenamed("ts", "timestamp")
+    for row in bars.select("run_date").distinct().orderBy("run_date").collect():
+        warehouse.load_run(bars.where(F.col("run_date") == row.run_date))
+
+
+def incremental_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse's bars with their price changes, after loading each run's bars only."""
+    wh = IncrementalWarehouse(spark, f"barflow_{uuid.uuid4().hex[:12]}", new_run_dir(spark, "warehouse"))
+    load_runs(wh, read_table(spark, tables_dir, "bar_store"))
+    return wh.read("stock_data").drop("bar_date")
+
+
 def end_to_end(spark: SparkSession, tables_dir: str, run_date=landed.DEFAULT_RUN_DATE) -> DataFrame:
     """Land bar messages, build the dated datasets, check and load them; return stock_summary."""
     raw, bad = new_run_dir(spark, "raw"), new_run_dir(spark, "quarantine")
@@ -134,3 +150,15 @@ SELECT *, true AS has_loaded_at FROM ({store_sql.TICKER_SUMMARY_SQL})
 """
 
 END_TO_END_SQL = f"SELECT *, true AS has_loaded_at FROM ({streams_sql.STREAM_TICKER_SUMMARY_SQL})"
+
+INCREMENTAL_WAREHOUSE_SQL = """
+SELECT ticker, ts AS timestamp, open, high, low, close, volume, prev_close, price_change,
+       round(price_change / nullif(prev_close, 0) * 100, 4) AS price_change_pct, run_date
+FROM (SELECT *, round(close - prev_close, 4) AS price_change
+      FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY ts) AS prev_close
+            FROM (SELECT * FROM bar_store
+                  QUALIFY row_number() OVER (
+                      PARTITION BY ticker, ts
+                      ORDER BY run_date DESC, loaded_at DESC, volume DESC NULLS LAST, close DESC NULLS LAST,
+                               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) = 1)))
+"""

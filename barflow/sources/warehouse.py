@@ -96,14 +96,17 @@ class Warehouse:
 
     def replace_runs(self, bars: DataFrame) -> None:
         """Load bars tagged with ``run_date``, replacing those run dates' rows only."""
-        columns = [*schemas.BAR_COLUMNS, "run_date"]
+        self.replace_partitions("stock_data_runs", bars.select(*schemas.BAR_COLUMNS, "run_date"))
+
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` (the table's columns in order), replacing only the partitions they have."""
         # Inserts into catalog tables take the overwrite mode from the session,
         # not from writer options; it is set for this insert only.
         key = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            bars.select(*columns).write.mode("overwrite").insertInto(self.table("stock_data_runs"))
+            rows.write.mode("overwrite").insertInto(self.table(name))
         finally:
             self.spark.conf.set(key, before)
 
