@@ -40,17 +40,19 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     bytes as themselves, the rest counted upwards from code point 256. Merges
     are numbered in the order of their ids, so the ids serve as ranks.
     """
-    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    tokenizer = json.loads(tokenizer_json)
+    vocabulary = tokenizer["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {
         bytes(byte_of[c] for c in token): number
         for token, number in vocabulary.items()
-        if all(c in byte_of for c in token) and not token.startswith("<|")
+        if all(c in byte_of for c in token) and token not in special
     }
     return tiktoken.Encoding(
-        "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
 
 
@@ -107,7 +109,7 @@ def pack_documents(
     A document is its token ids and ``end_id``. One longer than a sequence is
     cut into pieces; others stay whole. A null or empty text is just the end
     id, repeated rows are packed each time, and other columns are ignored.
-    Strings that look like special tokens are ordinary text.
+    A special token's string in a text gets that token's id.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,7 +120,7 @@ def pack_documents(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                 bounds = piece_bounds(len(ids), sequence_length)
                 for piece, (start, stop) in enumerate(zip(bounds, bounds[1:])):
                     checksum = zlib.crc32(ids[start:stop].tobytes())
