@@ -42,6 +42,12 @@ WATCHLISTS = _struct(
     ("note", StringType()),
 )
 
+TRADING_HOURS = _struct(
+    ("exchange", StringType()),
+    ("open_minute", IntegerType()),
+    ("close_minute", IntegerType()),
+)
+
 # Raw bars as the landing consumer wrote them: the bar time is exchange-local
 # text with its UTC offset.
 LANDED_BARS = _struct(
@@ -104,6 +110,7 @@ TRADE_TICKS = _struct(
 TABLES = {
     "listings": LISTINGS,
     "watchlists": WATCHLISTS,
+    "trading_hours": TRADING_HOURS,
     "landed_bars": LANDED_BARS,
     "bar_store": BAR_STORE,
     "vendor_history": VENDOR_HISTORY,

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "listings", "watchlists", "landed_bars", "bar_store",
-    "vendor_history", "bar_messages", "trade_ticks",
+    "vendor_history", "bar_messages", "trade_ticks", "trading_hours",
 )
 
 
