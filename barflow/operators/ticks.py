@@ -39,6 +39,30 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     )
 
 
+def corrected_minutes(trades: DataFrame, late: DataFrame, minutes: int = 10) -> DataFrame:
+    """The bars of those minutes that ``late`` trades belong to, with and without the late ones.
+
+    ``trades`` has every trade once, ``late`` those received over ``minutes``
+    after they were made. Only trades of the minutes to correct are read past the join.
+    """
+    minute = floor_to_minutes("ts", 1)
+    touched = late.select("ticker", minute.alias("minute")).distinct()
+    in_time = received_within(trades, minutes)
+    order = F.struct("ts", "trade_id")
+    return (
+        trades.withColumn("minute", minute)
+        .join(touched, ["ticker", "minute"], "left_semi")
+        .groupBy("ticker", "minute")
+        .agg(
+            *_trade_bar(),
+            F.count_if(~in_time).alias("late_trades"),
+            F.sum(F.when(~in_time, F.col("size"))).cast("bigint").alias("late_volume"),
+            F.max_by("price", F.when(in_time, order)).alias("live_close"),
+            F.sum(F.when(in_time, F.col("size"))).cast("bigint").alias("live_volume"),
+        )
+    )
+
+
 def trade_daily_bars(trades: DataFrame, listings: DataFrame) -> DataFrame:
     """One bar per listed ticker and exchange-local trading date."""
     return (

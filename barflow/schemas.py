@@ -165,3 +165,12 @@ TICK_BARS = _struct(
     ("volume", LongType()),
     ("trades", LongType()),
 )
+
+ALERTS = _struct(
+    ("ticker", StringType()),
+    ("timestamp", TimestampType()),
+    ("close", DoubleType()),
+    ("from_time", TimestampType()),
+    ("from_close", DoubleType()),
+    ("change_pct", DoubleType()),
+)
