@@ -20,6 +20,10 @@ from barflow.functions.times import day_bucket
 TIE_BREAKERS = ("volume", "close", "open", "high", "low")
 
 
+# Width of the ranges of volume that rows without a time are split by.
+VOLUME_RANGE = 1_000
+
+
 def bar_order(ts_col: str) -> list[str]:
     return [ts_col, *TIE_BREAKERS]
 
@@ -34,38 +38,41 @@ def with_prev_close(
     Rows with a NULL time sort first within their ticker.
     """
     order = bar_order(ts_col)
-    keyed = bars.withColumn("_day", day_bucket(ts_col))
+    # Rows without a time are ordered by volume, so ranges of volume split them.
+    volume_range = F.when(F.col(ts_col).isNull(), F.floor(F.col("volume") / F.lit(VOLUME_RANGE)))
+    keyed = bars.withColumn("_day", day_bucket(ts_col)).withColumn("_range", volume_range)
+    parts = ["_day", "_range"]
 
-    day_last = keyed.groupBy(ticker_col, "_day").agg(
+    day_last = keyed.groupBy(ticker_col, *parts).agg(
         F.max_by("close", F.struct(*order)).alias("_last_close"),
         F.lit(True).alias("_has"),
     )
-    by_day = Window.partitionBy(ticker_col).orderBy(F.col("_day").asc_nulls_first())
+    by_day = Window.partitionBy(ticker_col).orderBy(*[F.col(c).asc_nulls_first() for c in parts])
     carries = (
         day_last.select(
             ticker_col,
-            "_day",
+            *parts,
             F.lag("_last_close").over(by_day).alias("_carry_close"),
             F.lag("_has").over(by_day).alias("_has_prev"),
         )
         # A preceding day with a NULL last close carries nothing, which
         # gives the same NULL as a carry row would.
         .where(F.col("_carry_close").isNotNull())
-        .select(ticker_col, "_day", "_carry_close", F.lit(True).alias("_is_carry"))
+        .select(ticker_col, *parts, "_carry_close", F.lit(True).alias("_is_carry"))
     )
 
     rows = keyed.withColumn("_is_carry", F.lit(False)).withColumn(
         "_carry_close", F.lit(None).cast("double")
     )
     both = rows.unionByName(carries, allowMissingColumns=True)
-    w = Window.partitionBy(ticker_col, "_day").orderBy(
+    w = Window.partitionBy(ticker_col, *parts).orderBy(
         F.col("_is_carry").desc(), *[F.col(c).asc_nulls_first() for c in order]
     )
     carried_close = F.when(F.col("_is_carry"), F.col("_carry_close")).otherwise(F.col("close"))
     return (
         both.withColumn("prev_close", F.lag(carried_close).over(w))
         .where(~F.col("_is_carry"))
-        .drop("_day", "_is_carry", "_carry_close")
+        .drop(*parts, "_is_carry", "_carry_close")
     )
 
 

@@ -218,3 +218,83 @@ def market_overview(daily: DataFrame, changes: DataFrame, listings: DataFrame) -
         "level", "session_date", "exchange", "sector", "tickers", "advancers", "decliners", "unchanged",
         "avg_change_pct", "volume",
     )
+
+
+def list_performance(history: DataFrame, members: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each watch list as an equally weighted index, and how far it is below its peak.
+
+    ``history`` is of `adjusted_history`, ``members`` has distinct (list_name, ticker). A
+    member's return is that of its last adjusted close of a date over the one of the date
+    before that has one. The index starts at 100.
+    """
+    price = F.col("adj_close")
+    counted = F.when((price > 0) & ~F.isnan(price), F.col("timestamp"))
+    closes = (
+        with_session_date(history, listings, "timestamp")
+        .groupBy("ticker", "session_date")
+        .agg(F.max_by("adj_close", counted).alias("close"))
+        .where(F.col("close").isNotNull())
+    )
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("session_date"))
+    returns = closes.withColumn("return", F.col("close") / before - 1).where(F.col("return").isNotNull())
+    per_date = members.join(returns, "ticker").groupBy("list_name", "session_date").agg(
+        F.count(F.lit(1)).alias("members"), F.avg("return").alias("mean_return")
+    )
+    so_far = Window.partitionBy("list_name").orderBy("session_date").rowsBetween(Window.unboundedPreceding, 0)
+    level = per_date.withColumn("index_level", 100 * F.product(1 + F.col("mean_return")).over(so_far))
+    peak = F.greatest(F.lit(100.0), F.max("index_level").over(so_far))
+    return level.select(
+        "list_name",
+        "session_date",
+        "members",
+        (F.col("mean_return") * 100).alias("return_pct"),
+        "index_level",
+        ((peak - F.col("index_level")) / peak * 100).alias("drawdown_pct"),
+    )
+
+
+def volume_surges(
+    trades: DataFrame,
+    listings: DataFrame,
+    trading_hours: DataFrame,
+    factor: float = 3.0,
+    interval_minutes: int = 30,
+    sessions: int = 20,
+) -> DataFrame:
+    """Intervals in which a ticker traded ``factor`` times what it usually does at that time of day.
+
+    Usual is the mean over the exchange's preceding ``sessions``, in which an interval without
+    trades counts as 0; a ticker needs that many since its first trade. ``trades`` are unique.
+    Trades are summed up per interval before any window sees them.
+    """
+    markets = listings.select("ticker", "exchange", "tz").join(trading_hours, "exchange")
+    minute = F.pmod(local_wall_micros("ts", "tz"), F.lit(MICROS_PER_DAY)) / MICROS_PER_MINUTE
+    place = F.floor((minute - F.col("open_minute")) / interval_minutes)
+    traded = (
+        trades.join(markets, "ticker")
+        .where((minute >= F.col("open_minute")) & (minute < F.col("close_minute")))
+        .groupBy("ticker", "exchange", "tz", "open_minute", local_date("ts", "tz").alias("session_date"), place.alias("place"))
+        .agg(F.sum("size").cast("bigint").alias("volume"))
+    )
+    in_order = Window.partitionBy("exchange").orderBy("session_date")
+    calendar = traded.select("exchange", "session_date").distinct().withColumn("session", F.row_number().over(in_order))
+    numbered = traded.join(calendar, ["exchange", "session_date"])
+    first = numbered.groupBy("ticker").agg(F.min("session").alias("first_session"))
+    preceding = Window.partitionBy("ticker", "place").orderBy("session").rangeBetween(-sessions, -1)
+    usual = F.coalesce(F.sum("volume").over(preceding), F.lit(0)) / sessions
+    start = F.unix_date("session_date") * F.lit(MICROS_PER_DAY) + (
+        F.col("open_minute") + F.col("place") * interval_minutes
+    ).cast("bigint") * MICROS_PER_MINUTE
+    return (
+        numbered.withColumn("usual_volume", usual)
+        .join(first, "ticker")
+        .where((F.col("session") - F.col("first_session") >= sessions) & (F.col("volume") >= factor * F.col("usual_volume")))
+        .select(
+            "ticker",
+            "session_date",
+            F.to_utc_timestamp(F.timestamp_micros(start), F.col("tz")).alias("interval_start"),
+            "volume",
+            "usual_volume",
+            F.try_divide(F.col("volume"), F.col("usual_volume")).alias("ratio"),
+        )
+    )

@@ -15,6 +15,9 @@ from barflow.plans import vendor as vendor_plans
 from barflow.sources.tables import listings_dim, read_table
 
 MAX_AGE_MINUTES = 60
+SURGE_FACTOR = 3.0
+SURGE_MINUTES = 30
+SURGE_SESSIONS = 20
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +55,33 @@ def adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.adjusted_history(history, S.daily_events(read_table(spark, tables_dir, "vendor_history"), listings), listings)
 
 
+def watchlist_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each watch list has performed, free of splits and dividends."""
+    return S.list_performance(
+        adjusted_history(spark, tables_dir),
+        B.watchlist_members(read_table(spark, tables_dir, "watchlists")),
+        listings_dim(spark, tables_dir, "ticker", "tz"),
+    )
+
+
+def volume_surges(
+    spark: SparkSession,
+    tables_dir: str,
+    factor: float = SURGE_FACTOR,
+    interval_minutes: int = SURGE_MINUTES,
+    sessions: int = SURGE_SESSIONS,
+) -> DataFrame:
+    """Times at which a ticker traded far more than usual at that time of its session."""
+    return S.volume_surges(
+        T.unique_trades(read_table(spark, tables_dir, "trade_ticks")),
+        listings_dim(spark, tables_dir, "ticker", "exchange", "tz"),
+        read_table(spark, tables_dir, "trading_hours"),
+        factor,
+        interval_minutes,
+        sessions,
+    )
+
+
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tickers rose or fell per date, by sector, by exchange and overall."""
     daily = store_plans.store_daily_bars(spark, tables_dir)
@@ -138,3 +168,47 @@ FROM ({store_plans.DAILY_CHANGES_SQL}) c JOIN ({store_plans.DAILY_BARS_SQL}) d U
 JOIN listings USING (ticker)
 GROUP BY GROUPING SETS ((session_date, exchange, sector), (session_date, exchange), (session_date))
 """
+
+WATCHLIST_PERFORMANCE_SQL = f"""
+WITH closes AS (
+  SELECT ticker, CAST(timezone(tz, timestamp) AS DATE) AS session_date, max_by(adj_close, timestamp) AS close
+  FROM ({ADJUSTED_HISTORY_SQL}) JOIN listings USING (ticker)
+  WHERE adj_close > 0 AND CAST(adj_close AS VARCHAR) <> 'nan' GROUP BY ALL),
+returns AS (
+  SELECT *, close / lag(close) OVER (PARTITION BY ticker ORDER BY session_date) - 1 AS gain FROM closes),
+dates AS (
+  SELECT list_name, session_date, count(*) AS members, avg(gain) AS gain
+  FROM {store_plans.MEMBERS_SQL} JOIN returns USING (ticker) WHERE gain IS NOT NULL GROUP BY ALL),
+levels AS (
+  SELECT *, 100 * product(1 + gain) OVER (PARTITION BY list_name ORDER BY session_date) AS index_level FROM dates)
+SELECT list_name, session_date, members, gain * 100 AS return_pct, index_level,
+       (1 - index_level / greatest(100, max(index_level) OVER (PARTITION BY list_name ORDER BY session_date))) * 100
+         AS drawdown_pct
+FROM levels
+"""
+
+VOLUME_SURGES_SQL = f"""
+WITH t AS (
+  SELECT ticker, exchange, tz, open_minute, size, timezone(tz, ts) AS local,
+         date_part('hour', timezone(tz, ts)) * 60 + date_part('minute', timezone(tz, ts)) AS minute
+  FROM (SELECT DISTINCT ON (trade_id) * FROM trade_ticks)
+  JOIN listings USING (ticker) JOIN trading_hours USING (exchange)
+  WHERE minute >= open_minute AND minute < close_minute),
+v AS (
+  SELECT ticker, exchange, tz, open_minute, CAST(local AS DATE) AS session_date,
+         (minute - open_minute) // {SURGE_MINUTES} AS place, CAST(sum(size) AS BIGINT) AS volume
+  FROM t GROUP BY ALL),
+c AS (
+  SELECT exchange, session_date, row_number() OVER (PARTITION BY exchange ORDER BY session_date) AS session
+  FROM (SELECT DISTINCT exchange, session_date FROM v)),
+n AS (SELECT v.*, session, min(session) OVER (PARTITION BY ticker) AS first FROM v JOIN c USING (exchange, session_date)),
+u AS (
+  SELECT n.*, coalesce((SELECT sum(p.volume) FROM n p WHERE p.ticker = n.ticker AND p.place = n.place
+                        AND p.session BETWEEN n.session - {SURGE_SESSIONS} AND n.session - 1), 0)
+              / {SURGE_SESSIONS} AS usual_volume
+  FROM n WHERE session - first >= {SURGE_SESSIONS})
+SELECT ticker, session_date,
+       timezone(tz, session_date + to_minutes(CAST(open_minute + place * {SURGE_MINUTES} AS INTEGER))) AS interval_start,
+       volume, usual_volume, volume / nullif(usual_volume, 0) AS ratio
+FROM u WHERE volume >= {SURGE_FACTOR} * usual_volume
+"""

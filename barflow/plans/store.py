@@ -351,19 +351,19 @@ FROM (SELECT *, min(run_date) OVER (PARTITION BY ticker, ts) AS first_run FROM b
 GROUP BY run_date
 """
 
-_MEMBERS_SQL = """
+MEMBERS_SQL = """
 (SELECT DISTINCT list_name, upper(trim(ticker, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS ticker
  FROM watchlists WHERE ticker IS NOT NULL)
 """
 
 WATCHLIST_FILTER_SQL = f"""
 SELECT * FROM bar_store
-WHERE ticker IN (SELECT ticker FROM {_MEMBERS_SQL} WHERE list_name = '{DEFAULT_WATCHLIST}')
+WHERE ticker IN (SELECT ticker FROM {MEMBERS_SQL} WHERE list_name = '{DEFAULT_WATCHLIST}')
 """
 
 WATCHLIST_LATEST_CLOSES_SQL = f"""
 SELECT m.list_name, m.ticker, b.ts, b.close
-FROM {_MEMBERS_SQL} m JOIN ({LATEST_BAR_SQL}) b USING (ticker)
+FROM {MEMBERS_SQL} m JOIN ({LATEST_BAR_SQL}) b USING (ticker)
 """
 
 WATCHLIST_UNKNOWN_SQL = f"""

@@ -174,3 +174,13 @@ ALERTS = _struct(
     ("from_close", DoubleType()),
     ("change_pct", DoubleType()),
 )
+
+FEED_HOURS = _struct(
+    ("topic", StringType()),
+    ("hour", TimestampType()),
+    ("messages", LongType()),
+    ("rejected", LongType()),
+    ("tickers", LongType()),
+    ("max_delay", DoubleType()),
+    ("p95_delay", DoubleType()),
+)

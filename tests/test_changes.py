@@ -3,8 +3,9 @@
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from barflow.operators.changes import changes_in_range, with_price_changes
+from barflow.operators.changes import changes_in_range, with_prev_close, with_price_changes
 from barflow.schemas import BAR
 
 UTC = dt.timezone.utc
@@ -109,3 +110,12 @@ def test_result_ignores_input_partitioning(spark):
     one = by_key(with_price_changes(bars(spark, rows).coalesce(1)))
     many = by_key(with_price_changes(bars(spark, rows).repartition(7)))
     assert {k: v.prev_close for k, v in one.items()} == {k: v.prev_close for k, v in many.items()}
+
+
+def test_many_rows_without_a_time_are_split(spark):
+    """They are compared in order of volume, over as many tasks as there are ranges of it."""
+    rows = [("A", None, volume, float((volume or 0) % 97)) for volume in [*range(0, 5000, 7), None]]
+    frame = spark.createDataFrame(rows, "ticker string, ts timestamp, volume bigint, close double")
+    bars = frame.withColumns({name: F.lit(1.0) for name in ("open", "high", "low")}).repartition(4)
+    found = with_prev_close(bars).orderBy(F.col("volume").asc_nulls_first()).collect()
+    assert [r.prev_close for r in found] == [None, *(r.close for r in found[:-1])]
