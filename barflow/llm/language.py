@@ -38,20 +38,30 @@ def letters_of(text: str | None) -> bytes:
     return plain.encode() if any(map(str.isalpha, plain)) else b""
 
 
+def share_room(parts: list[bytes], room: int) -> list[bytes]:
+    """``parts`` cut to ``room`` bytes together: each gets an equal share, and what short ones leave."""
+    left, cut = room, [b""] * len(parts)
+    for done, i in enumerate(sorted(range(len(parts)), key=lambda i: len(parts[i]))):
+        cut[i] = parts[i][: left // (len(parts) - done)]
+        left -= len(cut[i])
+    return cut
+
+
 def learn_dictionaries(
     labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, dictionary_bytes: int = DICTIONARY_BYTES
 ) -> dict[str, bytes]:
     """A dictionary per value of ``lang``, from a bounded sample of ``labelled``.
 
     ``labelled`` has doc_id, text and lang; rows with a null in any of them are
-    ignored. The sample is the texts whose hashed ids come first.
+    ignored. The sample is the texts whose hashed ids come first, and they
+    share the dictionary's room.
     """
     texts: dict[str, list[bytes]] = {}
     chosen = sample_labelled(labelled, "lang", sample_texts).orderBy("doc_id", "label", "text")
     start = F.left("text", F.lit(SAMPLE_CHARS)).alias("text")
     for row in chosen.select("label", start).collect():
         texts.setdefault(row.label, []).append(letters_of(row.text))
-    joined = {lang: b" ".join(parts)[:dictionary_bytes] for lang, parts in texts.items()}
+    joined = {lang: b" ".join(share_room(parts, dictionary_bytes)) for lang, parts in texts.items()}
     return {lang: sample for lang, sample in sorted(joined.items()) if len(sample) >= 8}
 
 
@@ -97,7 +107,12 @@ def language_of(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
 def keep_identified(
     docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows of ``docs`` whose text is clearly in one of the known languages."""
+    """The rows of ``docs`` whose text is clearly in one of the known languages.
+
+    Texts that are null or have no letter go. If no language is known, nothing can be judged and all rows stay.
+    """
+    if not dictionaries:
+        return docs
     return docs.filter(language_of(dictionaries)(F.col("text"))["score"] >= min_margin)
 
 
