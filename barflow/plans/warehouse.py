@@ -20,13 +20,13 @@ from barflow.session import new_run_dir
 from barflow.sources import lake
 from barflow.sources.incremental import IncrementalWarehouse
 from barflow.sources.tables import read_table, read_table_stream
-from barflow.sources.warehouse import Warehouse, load_report
+from barflow.sources.warehouse import RunTaggedWarehouse, Warehouse, load_report
 from barflow.streaming import pipelines as P
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession, kind: type[Warehouse] = Warehouse) -> Warehouse:
     """An empty warehouse database of its own, below the shared run folder."""
-    return Warehouse(spark, f"barflow_{uuid.uuid4().hex[:12]}", new_run_dir(spark, "warehouse"))
+    return kind(spark, f"barflow_{uuid.uuid4().hex[:12]}", new_run_dir(spark, "warehouse"))
 
 
 def load_run(warehouse: Warehouse, processed_root: str, run_date) -> dict:
@@ -83,12 +83,12 @@ def warehouse_replace_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = read_table(spark, tables_dir, "bar_store").select(
         "ticker", F.col("ts").alias("timestamp"), "open", "high", "low", "close", "volume", "run_date"
     )
-    wh = new_warehouse(spark)
-    wh.ensure_run_table()
+    wh = new_warehouse(spark, RunTaggedWarehouse)
+    wh.ensure_tables()
     wh.replace_runs(bars)
     wh.replace_runs(bars)
     return (
-        wh.read("stock_data_runs")
+        wh.read("stock_data")
         .groupBy("run_date")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers"))
     )
@@ -104,7 +104,7 @@ def load_runs(warehouse: IncrementalWarehouse, store: DataFrame) -> None:
 
 def incremental_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse's bars with their price changes, after loading each run's bars only."""
-    wh = IncrementalWarehouse(spark, f"barflow_{uuid.uuid4().hex[:12]}", new_run_dir(spark, "warehouse"))
+    wh = new_warehouse(spark, IncrementalWarehouse)
     load_runs(wh, read_table(spark, tables_dir, "bar_store"))
     return wh.read("stock_data").drop("bar_date")
 

@@ -82,22 +82,6 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
 
-    # Run-tagged loads: stock_data_runs is partitioned by run_date, and a load
-    # replaces exactly the run dates it carries (dynamic partition overwrite),
-    # so reloading a run never doubles its rows or touches another run.
-
-    def ensure_run_table(self) -> None:
-        where = f" LOCATION '{self.location}'" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table('stock_data_runs')} ({RUN_DETAILED_DDL}) "
-            "USING parquet PARTITIONED BY (run_date)"
-        )
-
-    def replace_runs(self, bars: DataFrame) -> None:
-        """Load bars tagged with ``run_date``, replacing those run dates' rows only."""
-        self.replace_partitions("stock_data_runs", bars.select(*schemas.BAR_COLUMNS, "run_date"))
-
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` (the table's columns in order), replacing only the partitions they have."""
         # Inserts into catalog tables take the overwrite mode from the session,
@@ -111,6 +95,26 @@ class Warehouse:
             self.spark.conf.set(key, before)
 
 
+class RunTaggedWarehouse(Warehouse):
+    """``stock_data`` with each bar's run date, partitioned by it.
+
+    A load replaces exactly the run dates it carries, so reloading a run
+    never doubles its rows or touches another run.
+    """
+
+    def ensure_tables(self) -> None:
+        where = f" LOCATION '{self.location}'" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table('stock_data')} ({RUN_DETAILED_DDL}) "
+            "USING parquet PARTITIONED BY (run_date)"
+        )
+
+    def replace_runs(self, bars: DataFrame) -> None:
+        """Load bars tagged with ``run_date``, replacing those run dates' rows only."""
+        self.replace_partitions("stock_data", bars.select(*schemas.BAR_COLUMNS, "run_date"))
+
+
 def load_report(table_name: str, loaded: DataFrame) -> DataFrame:
     """One row describing a loaded table: rows, distinct tickers and NULL counts."""
     return loaded.agg(

@@ -10,6 +10,7 @@ from barflow.operators.checks import OutputCheckFailed, check_output, require_pa
 from barflow.plans import landed
 from barflow.plans.warehouse import load_run, new_warehouse
 from barflow.sources import lake
+from barflow.sources.warehouse import RunTaggedWarehouse
 
 UTC = dt.timezone.utc
 D1, D2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
@@ -84,8 +85,8 @@ def test_loads_append_by_name_and_long_tickers_fail_whole(spark):
 
 
 def test_replacing_a_run_never_doubles_or_touches_others(spark):
-    wh = new_warehouse(spark)
-    wh.ensure_run_table()
+    wh = new_warehouse(spark, RunTaggedWarehouse)
+    wh.ensure_tables()
     ts = dt.datetime(2024, 3, 1, 14, tzinfo=UTC)
     bars = spark.createDataFrame(
         [("A", ts, 1.0, 1.0, 1.0, 1.0, 1, D1), ("B", ts, 1.0, 1.0, 1.0, 1.0, 1, D2)],
@@ -94,7 +95,7 @@ def test_replacing_a_run_never_doubles_or_touches_others(spark):
     wh.replace_runs(bars)
     wh.replace_runs(bars.where(F.col("run_date") == D1))
     wh.replace_runs(bars.where(F.col("run_date") == D1))
-    got = sorted((r.run_date, r.ticker) for r in wh.read("stock_data_runs").collect())
+    got = sorted((r.run_date, r.ticker) for r in wh.read("stock_data").collect())
     assert got == [(D1, "A"), (D2, "B")]
 
 
