@@ -2,7 +2,7 @@
 
 The input tables are registered in DuckDB as views under their own names;
 results are compared as multisets, with doubles equal within a relative
-1e-9 and NaN equal to NULL.
+1e-9. NaN equals NaN only, not NULL.
 """
 
 import datetime as dt
@@ -28,7 +28,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,13 +40,17 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 6) if isinstance(x, float) else x)) for x in row)
+def sort_key(row):
+    """Orders rows that may hold NULL and NaN beside values."""
+    plain = [round(x, 6) if isinstance(x, float) else x for x in row]
+    return tuple((x is None, x == "NaN", "" if x in (None, "NaN") else x) for x in plain)
 
 
 def _close(a, b):
     if a is None or b is None:
         return a is None and b is None
+    if "NaN" in (a, b):
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
@@ -62,8 +66,8 @@ def duck_rows(con, sql):
 
 def assert_same(df, con, sql, max_report=5):
     """Assert ``df`` and ``sql`` hold the same rows (columns in the same order)."""
-    got = sorted(spark_rows(df), key=_key)
-    want = sorted(duck_rows(con, sql), key=_key)
+    got = sorted(spark_rows(df), key=sort_key)
+    want = sorted(duck_rows(con, sql), key=sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = []
     for g, w in zip(got, want):
