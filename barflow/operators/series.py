@@ -42,7 +42,14 @@ def with_last_bar(trades: DataFrame, bars: DataFrame, max_age_minutes: int = 60)
     recent = F.col("at") - F.unix_micros("bar.ts") <= width
     return (
         last.withColumn("bar", F.when(recent, F.col("bar")))
-        .select("trade.trade_id", "ticker", "trade.ts", "trade.price", F.col("bar.ts").alias("bar_ts"), F.col("bar.close").alias("bar_close"))
+        .select(
+            "trade.trade_id",
+            "ticker",
+            "trade.ts",
+            "trade.price",
+            F.col("bar.ts").alias("bar_ts"),
+            F.col("bar.close").alias("bar_close"),
+        )
         .withColumn("deviation_pct", F.try_divide(F.col("price") - F.col("bar_close"), F.col("bar_close")) * 100)
     )
 
@@ -273,7 +280,8 @@ def volume_surges(
     traded = (
         trades.join(markets, "ticker")
         .where((minute >= F.col("open_minute")) & (minute < F.col("close_minute")))
-        .groupBy("ticker", "exchange", "tz", "open_minute", local_date("ts", "tz").alias("session_date"), place.alias("place"))
+        .withColumns({"session_date": local_date("ts", "tz"), "place": place})
+        .groupBy("ticker", "exchange", "tz", "open_minute", "session_date", "place")
         .agg(F.sum("size").cast("bigint").alias("volume"))
     )
     in_order = Window.partitionBy("exchange").orderBy("session_date")
@@ -288,7 +296,8 @@ def volume_surges(
     return (
         numbered.withColumn("usual_volume", usual)
         .join(first, "ticker")
-        .where((F.col("session") - F.col("first_session") >= sessions) & (F.col("volume") >= factor * F.col("usual_volume")))
+        .where(F.col("session") - F.col("first_session") >= sessions)
+        .where(F.col("volume") >= factor * F.col("usual_volume"))
         .select(
             "ticker",
             "session_date",

@@ -52,7 +52,8 @@ def adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = [nan_to_null(p).alias(p) for p in schemas.PRICE_FIELDS]
     stored = _stored(spark, tables_dir).select("ticker", F.col("ts").alias("timestamp"), *prices, "volume")
     history = S.merged_history(stored, vendor_plans.vendor_latest_pull(spark, tables_dir))
-    return S.adjusted_history(history, S.daily_events(read_table(spark, tables_dir, "vendor_history"), listings), listings)
+    events = S.daily_events(read_table(spark, tables_dir, "vendor_history"), listings)
+    return S.adjusted_history(history, events, listings)
 
 
 def watchlist_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def volume_surges(
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tickers rose or fell per date, by sector, by exchange and overall."""
     daily = store_plans.store_daily_bars(spark, tables_dir)
-    return S.market_overview(daily, C.daily_close_changes(daily), listings_dim(spark, tables_dir, "ticker", "exchange", "sector"))
+    listings = listings_dim(spark, tables_dir, "ticker", "exchange", "sector")
+    return S.market_overview(daily, C.daily_close_changes(daily), listings)
 
 
 # ---------------------------------------------------------------------------
