@@ -307,3 +307,76 @@ def volume_surges(
             F.try_divide(F.col("volume"), F.col("usual_volume")).alias("ratio"),
         )
     )
+
+
+def interval_returns(grid: DataFrame, interval_minutes: int) -> DataFrame:
+    """Each ticker's price change from interval to interval within its sessions: ticker, start, change.
+
+    ``grid`` is of `minute_grid`. An interval's price is its last minute's
+    close. A price that is NULL, NaN or 0 has no change before or after it.
+    """
+    session = ["ticker", "session_date"]
+    minute = F.row_number().over(Window.partitionBy(*session).orderBy("ts")) - 1
+    price = F.max_by("close", "ts")
+    prices = (
+        grid.select(*session, "ts", "close", F.floor(minute / interval_minutes).alias("interval"))
+        .groupBy(*session, "interval")
+        .agg(F.min("ts").alias("start"), F.when(~F.isnan(price) & (price != 0), price).alias("price"))
+    )
+    before = F.lag("price").over(Window.partitionBy(*session).orderBy("interval"))
+    changes = prices.select("ticker", "start", (F.col("price") / before - 1).alias("change"))
+    return changes.where(F.col("change").isNotNull())
+
+
+def _correlate(blocks: tuple[int, int], rows: pd.DataFrame, min_shared: int) -> pd.DataFrame:
+    """Compare the tickers of two blocks, or all those of one with each other."""
+    changes = rows.pivot(index="start", columns="ticker", values="change")
+    ours, theirs = (rows.loc[rows["block"] == block, "ticker"].unique() for block in blocks)
+    found = [pd.DataFrame(columns=["ticker", "peer", "correlation", "shared"])]
+    for ticker in ours:
+        held = changes[changes[ticker].notna()]
+        both = held[theirs].notna()
+        peers = [peer for peer in theirs[both.sum() >= min_shared] if peer != ticker]
+        other = held[peers]
+        own = both[peers].astype(float).where(both[peers]).mul(held[ticker], axis=0)
+        varied = (own.min() != own.max()) & (other.min() != other.max())
+        own_part, other_part = own - own.mean(), other - other.mean()
+        spread = ((own_part**2).sum() * (other_part**2).sum()) ** 0.5
+        pairs = pd.DataFrame(
+            {
+                "ticker": ticker,
+                "peer": peers,
+                "correlation": ((own_part * other_part).sum() / spread).to_numpy(),
+                "shared": both[peers].sum().to_numpy(),
+            }
+        )
+        found.append(pairs[varied.to_numpy()])
+    pairs = pd.concat(found)
+    if blocks[0] == blocks[1]:
+        return pairs
+    return pd.concat([pairs, pairs.rename(columns={"ticker": "peer", "peer": "ticker"})[pairs.columns]])
+
+
+def closest_peers(returns: DataFrame, k: int, min_shared: int, block_tickers: int = 50) -> DataFrame:
+    """For each ticker, the ``k`` others whose changes correlate with its own most closely.
+
+    ``returns`` is of `interval_returns`. Tickers are spread over blocks of
+    about ``block_tickers``, and each two blocks are compared by one task, so
+    changes travel once per block and not once per pair. Pairs that share
+    fewer than ``min_shared`` starts, or one of which never varies there, are
+    left out. Ties go to the peer that comes first.
+    """
+    blocks = -(-returns.select("ticker").distinct().count() // block_tickers)
+    if not blocks:
+        return returns.sparkSession.createDataFrame([], PEERS)
+    block = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
+    spread = returns.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pairs = spread.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
+        lambda blocks, rows: _correlate(blocks, rows, min_shared), "ticker string, peer string, correlation double, shared bigint"
+    )
+    rounded = pairs.withColumn("correlation", F.round("correlation", 6))
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
+    return rounded.withColumn("rank", rank).where(F.col("rank") <= k).select("ticker", "rank", "peer", "correlation", "shared")
+
+
+PEERS = "ticker string, rank int, peer string, correlation double, shared bigint"

@@ -18,6 +18,9 @@ MAX_AGE_MINUTES = 60
 SURGE_FACTOR = 3.0
 SURGE_MINUTES = 30
 SURGE_SESSIONS = 20
+PEERS = 10
+PEER_INTERVAL_MINUTES = 30
+MIN_SHARED_INTERVALS = 30
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +86,17 @@ def volume_surges(
     )
 
 
+def ticker_correlations(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = PEERS,
+    interval_minutes: int = PEER_INTERVAL_MINUTES,
+    min_shared: int = MIN_SHARED_INTERVALS,
+) -> DataFrame:
+    """For each ticker, the others whose price moves with it most closely during the day."""
+    return S.closest_peers(S.interval_returns(minute_grid(spark, tables_dir), interval_minutes), k, min_shared)
+
+
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tickers rose or fell per date, by sector, by exchange and overall."""
     daily = store_plans.store_daily_bars(spark, tables_dir)
@@ -214,3 +228,25 @@ SELECT ticker, session_date,
        volume, usual_volume, volume / nullif(usual_volume, 0) AS ratio
 FROM u WHERE volume >= {SURGE_FACTOR} * usual_volume
 """
+
+TICKER_CORRELATIONS_SQL = f"""
+WITH minutes AS (
+  SELECT ticker, session_date, ts, close,
+         (row_number() OVER (PARTITION BY ticker, session_date ORDER BY ts) - 1) // {PEER_INTERVAL_MINUTES} AS i
+  FROM ({MINUTE_GRID_SQL})
+), prices AS (
+  SELECT ticker, session_date, i, min(ts) AS start, last(close ORDER BY ts) AS last_close,
+         CASE WHEN CAST(last_close AS VARCHAR) <> 'nan' AND last_close <> 0 THEN last_close END AS price
+  FROM minutes GROUP BY ticker, session_date, i
+), changes AS (
+  SELECT ticker, start, price / lag(price) OVER (PARTITION BY ticker, session_date ORDER BY i) - 1 AS change
+  FROM prices QUALIFY change IS NOT NULL
+), pairs AS (
+  SELECT a.ticker, b.ticker AS peer, round(corr(a.change, b.change), 6) AS correlation, count(*) AS shared
+  FROM changes a JOIN changes b USING (start) WHERE a.ticker <> b.ticker
+  GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= {MIN_SHARED_INTERVALS} AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+)
+SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS rank, peer, correlation, shared
+FROM pairs QUALIFY rank <= {PEERS}
+"""

@@ -118,3 +118,16 @@ def test_indicators_match_a_plain_loop(spark):
     for got, want in zip(found, expected, strict=True):
         for a, b in zip(got[2:], want, strict=True):
             assert a is b is None or isclose(a, b, abs_tol=1e-9)
+
+
+def test_peers_are_the_same_however_tickers_are_split(spark):
+    # C moves against A and B, D never moves, and E shares too few starts.
+    moves = {"A": [1.0, 2.0, 4.0, 3.0], "B": [2.0, 4.0, 8.0, 6.0], "C": [-1.0, -2.0, -4.0, -3.0], "D": [1.0] * 4, "E": [1.0, 2.0]}
+    rows = [(t, at(f"2024-03-11 1{i}:00:00"), x) for t, values in moves.items() for i, x in enumerate(values)]
+    returns = spark.createDataFrame(rows, "ticker string, start timestamp, change double")
+    expected = {("A", 1, "B", 1.0), ("A", 2, "C", -1.0), ("B", 1, "A", 1.0), ("B", 2, "C", -1.0), ("C", 1, "A", -1.0), ("C", 2, "B", -1.0)}
+    for block_tickers in (1, 2, 50):
+        found = series.closest_peers(returns, 2, 3, block_tickers).collect()
+        assert {(r.ticker, r.rank, r.peer, r.correlation) for r in found} == expected
+        assert {r.shared for r in found} == {4}
+    assert series.closest_peers(returns.limit(0), 2, 3).count() == 0
