@@ -140,6 +140,24 @@ def reject_reason(value, v, fields: dict) -> Column:
     )
 
 
+def repaired_fields(key, fields: dict) -> dict:
+    """``fields`` without the faults that have one known remedy.
+
+    A ticker that isn't text becomes the message's ``key``, which names it as
+    well. A volume loses its fraction; NaN counts as absent.
+    """
+    ticker, volume = fields["ticker"], fields["volume"]
+    whole = F.try_variant_get(volume, "$", "bigint")
+    return fields | {
+        "ticker": F.when(ticker_value(ticker).isNotNull(), ticker).otherwise(
+            _col(key).cast("string").cast("variant")
+        ),
+        "volume": F.when(_is_nan_mark(volume), F.lit(None).cast("variant"))
+        .when(_is_number(volume) & whole.isNotNull(), whole.cast("variant"))
+        .otherwise(volume),
+    }
+
+
 def encode_value(ticker, timestamp_text, open_, high, low, close, volume) -> Column:
     """The seven-field JSON object of a bar as UTF-8 bytes; NULLs written as null."""
     obj = F.struct(

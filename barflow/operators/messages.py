@@ -144,3 +144,17 @@ def with_reason(messages: DataFrame) -> DataFrame:
     """Every message column plus ``reason`` (NULL when accepted)."""
     df = _with_fields(messages)
     return df.select(*messages.columns, M.reject_reason(F.col("value"), F.col("_v"), _fields(df)).alias("reason"))
+
+
+def repaired(messages: DataFrame) -> DataFrame:
+    """Every message column, the bar that the message holds after its repair, and whether it holds one.
+
+    ``replayed`` is false, and the bar's columns are NULL, if a fault is left.
+    """
+    df = _with_fields(messages)
+    fields = M.repaired_fields("key", _fields(df))
+    fault = M.reject_reason(F.col("value"), F.col("_v"), fields)
+    bars = df.select(*messages.columns, *_bar_columns(fields), fault.isNull().alias("replayed"))
+    bars = bars.observe("repaired_messages", F.count_if("replayed").alias("replayed"))
+    columns = [F.when(F.col("replayed"), F.col(name)).alias(name) for name in M.FIELDS]
+    return bars.select(*messages.columns, *columns, "replayed")

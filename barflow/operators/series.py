@@ -332,7 +332,7 @@ def _correlate(blocks: tuple[int, int], rows: pd.DataFrame, min_shared: int) ->
     """Compare the tickers of two blocks, or all those of one with each other."""
     changes = rows.pivot(index="start", columns="ticker", values="change")
     ours, theirs = (rows.loc[rows["block"] == block, "ticker"].unique() for block in blocks)
-    found = [pd.DataFrame(columns=["ticker", "peer", "correlation", "shared"])]
+    found = []
     for ticker in ours:
         held = changes[changes[ticker].notna()]
         both = held[theirs].notna()
@@ -351,6 +351,8 @@ def _correlate(blocks: tuple[int, int], rows: pd.DataFrame, min_shared: int) ->
             }
         )
         found.append(pairs[varied.to_numpy()])
+    if not found:
+        return pd.DataFrame(columns=["ticker", "peer", "correlation", "shared"])
     pairs = pd.concat(found)
     if blocks[0] == blocks[1]:
         return pairs

@@ -168,3 +168,26 @@ def test_time_spellings(spark, text):
     frame = spark.createDataFrame([(text,), ("2024-03-11 09:30:00",)], "text string")
     instants = [r[0] for r in frame.select(F.unix_seconds(parse_offset_text("text"))).collect()]
     assert instants == [1710163800, None]
+
+
+def test_known_faults_are_repaired(spark):
+    def value(ticker, volume, close="1.5"):
+        return f'{{{ticker}"timestamp":"2024-03-11T10:00:00-04:00","close":{close},"volume":{volume}}}'.encode()
+
+    # Faulty messages, made up for the test, each with the (ticker, volume) of its bar if it can be repaired.
+    cases = [
+        (value("", "2.9"), ("KEY", 2)),
+        (value('"ticker":null,', "-2.9"), ("KEY", -2)),
+        (value('"ticker":7,', "NaN"), ("KEY", None)),
+        (value('"ticker":"OWN",', "1.5"), ("OWN", 1)),
+        (value('"ticker":"OWN",', "1e30"), None),
+        (value('"ticker":"OWN",', '"5"'), None),
+        (value("", "1", close='"1"'), None),
+        (b"[1]", None),
+        (b"", None),
+        (None, None),
+    ]
+    rows = [("t", 0, i, b"KEY", value, None, "") for i, (value, _) in enumerate(cases)]
+    held = "topic string, partition int, offset bigint, key binary, value binary, msg_ts timestamp, reason string"
+    found = {r.offset: (r.ticker, r.volume) if r.replayed else None for r in M.repaired(spark.createDataFrame(rows, held)).collect()}
+    assert found == dict(enumerate(bar for _, bar in cases))
