@@ -353,7 +353,8 @@ def _correlate(blocks: tuple[int, int], rows: pd.DataFrame, min_shared: int) ->
         found.append(pairs[varied.to_numpy()])
     if not found:
         return pd.DataFrame(columns=["ticker", "peer", "correlation", "shared"])
-    pairs = pd.concat(found)
+    # Joined text columns are in several chunks, which Spark doesn't take.
+    pairs = pd.concat(found).astype({"ticker": object, "peer": object})
     if blocks[0] == blocks[1]:
         return pairs
     return pd.concat([pairs, pairs.rename(columns={"ticker": "peer", "peer": "ticker"})[pairs.columns]])
