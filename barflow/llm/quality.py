@@ -68,12 +68,12 @@ def count_texts(text: Column) -> Column:
     return counts(text)
 
 
-# Each rule's measure as SQL over the counts, and the cutoffs it may take.
+# Each rule's measure as SQL over the counts, null for a text without words, and the cutoffs it may take.
 RULES = {
-    "symbols": ("n_symbols / word_chars", (0.01, 0.02, 0.05, 0.1, 0.2)),
-    "repeated_lines": ("n_dup_lines / n_lines", (0.2, 0.3, 0.4, 0.5, 0.6)),
-    "capitals": ("n_capital_words / n_words", (0.05, 0.1, 0.2, 0.3, 0.5)),
-    "recurring_words": ("1 - n_distinct_words / n_words", (0.45, 0.5, 0.55, 0.6, 0.7)),
+    "symbols": ("try_divide(n_symbols, word_chars)", (0.01, 0.02, 0.05, 0.1, 0.2)),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", (0.2, 0.3, 0.4, 0.5, 0.6)),
+    "capitals": ("try_divide(n_capital_words, n_words)", (0.05, 0.1, 0.2, 0.3, 0.5)),
+    "recurring_words": ("1 - try_divide(n_distinct_words, n_words)", (0.45, 0.5, 0.55, 0.6, 0.7)),
 }
 MAX_GOOD_LOSS = 0.05
 ERROR_CHANCE = 0.05

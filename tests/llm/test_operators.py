@@ -233,6 +233,17 @@ def test_cutoffs_keep_good_texts(spark):
     }
 
 
+def test_texts_without_words_pass_shared_rules(spark):
+    """Also where several languages have a cutoff for the same measure."""
+    cutoffs = {(lang, rule): 0.2 for lang in ("de", "en", "fr") for rule in quality.RULES}
+    rows = [("en", 0, 0), ("de", 0, 3), ("fr", 50, 1), ("fr", 50, 40)]
+    counts = spark.createDataFrame(rows, "stratum string, word_chars int, n_symbols int").checkpoint()
+    same = ["n_words", "n_lines", "n_distinct_words"]
+    counts = counts.selectExpr("*", *(f"int(word_chars / 5) {c}" for c in same), "0 n_dup_lines", "0 n_capital_words")
+    found = counts.checkpoint().select("n_symbols", quality.rule_verdict(cutoffs).alias("kept")).collect()
+    assert {tuple(r) for r in found} == {(0, True), (3, True), (1, True), (40, False)}
+
+
 def test_chance_of_few_rejections():
     assert quality.rejects_too_many_chance(0, 10, 0.1) == pytest.approx(0.9**10)
     assert quality.rejects_too_many_chance(10, 10, 0.1) == pytest.approx(1)
