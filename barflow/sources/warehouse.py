@@ -24,7 +24,7 @@ SUMMARY_DDL = """
 """
 
 RUN_DETAILED_DDL = """
-    ticker VARCHAR(10), timestamp TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE,
+    ticker STRING, timestamp TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE,
     close DOUBLE, volume BIGINT, run_date DATE
 """
 
@@ -99,7 +99,8 @@ class RunTaggedWarehouse(Warehouse):
     """``stock_data`` with each bar's run date, partitioned by it.
 
     A load replaces exactly the run dates it carries, so reloading a run
-    never doubles its rows or touches another run.
+    never doubles its rows or touches another run. It takes every bar of a
+    run, so tickers may have any length here.
     """
 
     def ensure_tables(self) -> None:

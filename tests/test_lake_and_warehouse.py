@@ -99,6 +99,15 @@ def test_replacing_a_run_never_doubles_or_touches_others(spark):
     assert got == [(D1, "A"), (D2, "B")]
 
 
+def test_replacing_a_run_takes_long_tickers(spark):
+    wh = new_warehouse(spark, RunTaggedWarehouse)
+    wh.ensure_tables()
+    rows = detailed_rows(spark, ["OK", "ABCDE-PR.WI"]).withColumn("run_date", F.lit(D1))
+    wh.replace_runs(rows)
+    wh.replace_runs(rows)
+    assert sorted(r.ticker for r in wh.read("stock_data").collect()) == ["ABCDE-PR.WI", "OK"]
+
+
 def test_tables_are_created_once_with_typed_columns(spark):
     wh = new_warehouse(spark)
     wh.ensure_tables()
