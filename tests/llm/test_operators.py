@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -333,3 +334,28 @@ def test_every_telling_term_counts(spark):
     whole = prints.filter("key = 0").select(F.col("hashes").alias("whole"))
     near = prints.filter("key > 0").crossJoin(whole).select(fingerprints.likeness("hashes", "whole")).collect()
     assert len(near) == 12 and all(0 < r[0] < 1 for r in near)
+
+
+def written_bytes(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    return sum(path.stat().st_size for path in folder.parent.rglob("*") if path.is_file())
+
+
+def test_edited_fingerprints_keep_no_terms_on_disk(spark):
+    """Random words: fingerprints are those of the edited texts' terms, and take less room than the texts."""
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 60_000, 3000)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").checkpoint()
+    before = written_bytes(spark)
+    found = {r.doc_id: r.edited_fingerprint for r in fingerprints.edited_fingerprints(docs).collect()}
+    assert written_bytes(spark) - before < sum(map(len, texts))
+    edited = [t[: len(t) - len(t) // 3] + texts[i - 1][: len(t) // 3] for i, t in enumerate(texts)]
+    counted, edited = (
+        spark.createDataFrame(list(enumerate(rows)), "key bigint, text string").select(
+            "key", fingerprints.text_terms(F.col("text")).alias("terms")
+        )
+        for rows in (texts, edited)
+    )
+    prints = fingerprints.imatch(edited, counted, len(texts))
+    expected = prints.select("key", fingerprints.written(F.col("hashes"), F.lit(0))).collect()
+    assert found == dict(map(tuple, expected))
